@@ -60,17 +60,18 @@ def normalize_coordinates(df: DataFrame, bounds: DataFrame) -> DataFrame:
     )
 
 
-def derive_row_features(obs: DataFrame, profile: str = "full") -> DataFrame:
+def derive_row_features(obs: DataFrame, profile: str = "full", carry: tuple[str, ...] = ()) -> DataFrame:
     """Per-row wind, wave and position features (everything but the bounds-based norms).
 
-    ``obs`` is a normalized raw grid (``time``, ``swh``, ``pp1d`` ... as double).
+    ``obs`` is a normalized raw grid (``time``, ``swh``, ``pp1d`` ... as double);
+    ``carry`` names extra key columns kept in front.
     """
     speed = wind_speed("u10", "v10")
     u10_n = wind_length_scale("u10_mod")
     period_n = dimensionless_period("Peak_period", "u10_mod")
     cols: dict[str, Column] = {}
     base = obs.select(
-        F.col("time").alias("Time"), "latitude", "longitude",
+        *carry, F.col("time").alias("Time"), "latitude", "longitude",
         F.col("swh").alias("Hs"), "u10", "v10", F.col("pp1d").alias("Peak_period"),
         *[c for c in ("msqs", *DIRECTIONS) if c in obs.columns and profile == "full"],
     )
