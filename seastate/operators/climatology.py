@@ -2,13 +2,16 @@
 
 One grouped aggregate over the kept rows yields per-cell sums and counts;
 the global training mean is folded from those per-cell partials (a second,
-tiny aggregate), so the observations are scanned once. Joins back to rows
-go through adaptive execution: it broadcasts the per-cell table when its
-runtime size allows and splits the hot cell's partition otherwise.
+tiny aggregate), so the observations are scanned once. ``by`` adds leading
+group keys (such as ``run_id``) so one pass serves several runs. Joins back
+to rows go through adaptive execution: it broadcasts the per-cell table when
+its runtime size allows and splits the hot cell's partition otherwise.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,25 +19,27 @@ from seastate.operators.cleaning import TRAIN
 from seastate.schema import CELL
 
 
-def cell_partials(split_rows: DataFrame) -> DataFrame:
+def cell_partials(split_rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per cell with a train or test row: sums and counts of train Hs and Steepness."""
     is_train = F.col("split") == F.lit(TRAIN)
     hs = F.when(is_train, F.col("Hs"))
     st = F.when(is_train, F.col("Steepness"))
-    return split_rows.groupBy(*CELL).agg(
+    return split_rows.groupBy(*by, *CELL).agg(
         F.sum(hs).alias("hs_sum"), F.count(hs).alias("hs_n"),
         F.sum(st).alias("st_sum"), F.count(st).alias("st_n"),
         F.count_if(is_train).alias("n_train"),
     )
 
 
-def global_from_partials(partials: DataFrame) -> DataFrame:
-    """Mean Hs and Steepness over all train rows (not a mean of cell means), one row."""
-    a = partials.agg(
+def global_from_partials(partials: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Mean Hs and Steepness over all train rows (not a mean of cell means), one row per group."""
+    sums = [
         F.sum("hs_sum").alias("hs_sum"), F.sum("hs_n").alias("hs_n"),
         F.sum("st_sum").alias("st_sum"), F.sum("st_n").alias("st_n"),
-    )
+    ]
+    a = partials.groupBy(*by).agg(*sums) if by else partials.agg(*sums)
     return a.select(
+        *by,
         F.when(F.col("hs_n") > 0, F.col("hs_sum") / F.col("hs_n")).alias("Hs_mean"),
         F.when(F.col("st_n") > 0, F.col("st_sum") / F.col("st_n")).alias("Steepness_mean"),
         F.coalesce(F.col("hs_n"), F.lit(0)).cast("bigint").alias("n_hs"),
@@ -42,15 +47,17 @@ def global_from_partials(partials: DataFrame) -> DataFrame:
     )
 
 
-def global_climatology(split_rows: DataFrame) -> DataFrame:
-    """One row: ``Hs_mean``, ``Steepness_mean``, ``n_hs``, ``n_steepness`` over train rows."""
-    return global_from_partials(cell_partials(split_rows))
+def global_climatology(split_rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``Hs_mean``, ``Steepness_mean``, ``n_hs``, ``n_steepness`` over train rows."""
+    return global_from_partials(cell_partials(split_rows, by), by)
 
 
-def climatology_from_partials(partials: DataFrame) -> DataFrame:
-    g = global_from_partials(partials)
-    return partials.crossJoin(F.broadcast(g)).select(
-        *CELL,
+def climatology_from_partials(partials: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    g = global_from_partials(partials, by)
+    # One row per group of ``by`` (a run): a handful of rows, safe to broadcast.
+    joined = partials.join(F.broadcast(g), list(by)) if by else partials.crossJoin(F.broadcast(g))
+    return joined.select(
+        *by, *CELL,
         F.coalesce(
             F.when(F.col("hs_n") > 0, F.col("hs_sum") / F.col("hs_n")), F.col("Hs_mean")
         ).alias("Hs_mean_train"),
@@ -61,11 +68,16 @@ def climatology_from_partials(partials: DataFrame) -> DataFrame:
     )
 
 
-def cell_climatology(split_rows: DataFrame) -> DataFrame:
+def cell_climatology(split_rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per cell: training means of Hs and Steepness, NULL filled by the global training mean."""
-    return climatology_from_partials(cell_partials(split_rows))
+    return climatology_from_partials(cell_partials(split_rows, by), by)
 
 
-def attach_climatology(split_rows: DataFrame, clim: DataFrame) -> DataFrame:
+def attach_climatology(split_rows: DataFrame, clim: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Left-join per-cell means onto every row; row count unchanged."""
-    return split_rows.join(clim.select(*CELL, "Hs_mean_train", "Steepness_mean_train"), CELL, "left")
+    keys = [*by, *CELL]
+    return split_rows.join(clim.select(*keys, "Hs_mean_train", "Steepness_mean_train"), keys, "left")
+
+
+def with_climatology(split_rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    return attach_climatology(split_rows, cell_climatology(split_rows, by), by)
