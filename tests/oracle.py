@@ -36,7 +36,13 @@ def _norm(v, digits):
 
 
 def _key(row):
-    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
+    out = []
+    for x in row:
+        if isinstance(x, tuple):
+            out.append((False, "tuple", _key(x)))
+        else:
+            out.append((x is None, str(type(x)), x if x is not None else 0))
+    return tuple(out)
 
 
 def _close(a, b, rel):
