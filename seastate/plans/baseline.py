@@ -179,16 +179,18 @@ BASELINE_SCORES_SQL = sq.baseline_base() + (
     'SELECT "Time", latitude, longitude, "Wave_age", y_true, y_pred, error FROM scored'
 )
 
-BASELINE_MAPE_SQL = sq.baseline_base() + (
+MAPE_TAIL = (
     "SELECT avg(error) AS mape, CAST(count(error) AS BIGINT) AS n_used, "
     "CAST(count(*) AS BIGINT) AS n_rows FROM scored"
 )
+BASELINE_MAPE_SQL = sq.baseline_base() + MAPE_TAIL
 
-CELL_ERROR_MAP_SQL = sq.baseline_base() + """
+CELL_ERROR_MAP_TAIL = """
 SELECT latitude, longitude, avg(y_true) AS y_true, avg(y_pred) AS y_pred, avg(error) AS error,
        CAST(count(error) AS BIGINT) AS n_used
 FROM scored GROUP BY latitude, longitude
 """
+CELL_ERROR_MAP_SQL = sq.baseline_base() + CELL_ERROR_MAP_TAIL
 
 _REGIMES = """
 regimes AS (
@@ -197,16 +199,18 @@ regimes AS (
   FROM scored s)
 """
 
-REGIME_ERROR_MAP_SQL = sq.baseline_base() + "," + _REGIMES + """
+REGIME_ERROR_MAP_TAIL = "," + _REGIMES + """
 SELECT regime, latitude, longitude, avg("Wave_age") AS "Wave_age", avg(y_true) AS y_true,
        avg(y_pred) AS y_pred, avg(error) AS error, CAST(count(error) AS BIGINT) AS n_used
 FROM regimes WHERE regime IS NOT NULL GROUP BY regime, latitude, longitude
 """
+REGIME_ERROR_MAP_SQL = sq.baseline_base() + REGIME_ERROR_MAP_TAIL
 
-REGIME_MAPE_SQL = sq.baseline_base() + "," + _REGIMES + """
+REGIME_MAPE_TAIL = "," + _REGIMES + """
 SELECT regime, avg(error) AS mape, CAST(count(error) AS BIGINT) AS n_used, CAST(count(*) AS BIGINT) AS n_rows
 FROM regimes WHERE regime IS NOT NULL GROUP BY regime
 """
+REGIME_MAPE_SQL = sq.baseline_base() + REGIME_MAPE_TAIL
 
 REGRESSION_METRICS_SQL = sq.climatology_base() + """,
 p AS (SELECT split, y, "Hs_mean_train" / (u10_n + 1e-6) AS y_pred FROM clim_rows),
@@ -224,7 +228,7 @@ cells AS (
   FROM scored GROUP BY latitude, longitude)
 """
 
-RASTERIZE_CELL_ERRORS_SQL = sq.baseline_base() + _CELLS + """,
+RASTERIZE_CELL_ERRORS_TAIL = _CELLS + """,
 lats AS (SELECT DISTINCT latitude FROM cells),
 lons AS (SELECT DISTINCT longitude FROM cells),
 lattice AS (SELECT latitude, longitude FROM lats CROSS JOIN lons)
@@ -236,6 +240,7 @@ SELECT l.latitude,
 FROM lattice l LEFT JOIN cells c USING (latitude, longitude)
 GROUP BY l.latitude
 """
+RASTERIZE_CELL_ERRORS_SQL = sq.baseline_base() + RASTERIZE_CELL_ERRORS_TAIL
 
 REGIME_ERROR_RASTERS_SQL = sq.baseline_base() + "," + _REGIMES + """,
 rcells AS (
@@ -264,9 +269,10 @@ def _band(m: str, levels: int) -> str:
     )
 
 
-CONTOUR_BANDS_CELL_ERROR_SQL = sq.baseline_base() + _CELLS + """,
+CONTOUR_BANDS_TAIL = _CELLS + """,
 b AS (SELECT min(y_true) AS lo_y_true, max(y_true) AS hi_y_true, min(y_pred) AS lo_y_pred,
              max(y_pred) AS hi_y_pred, min(error) AS lo_error, max(error) AS hi_error FROM cells)
 SELECT latitude, longitude, """ + ", ".join(_band(m, 10) for m in ("y_true", "y_pred", "error")) + """
 FROM cells, b
 """
+CONTOUR_BANDS_CELL_ERROR_SQL = sq.baseline_base() + CONTOUR_BANDS_TAIL
