@@ -7,24 +7,47 @@ network exists.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seastate.operators import climatology as clim
 from seastate.operators import reports as rep
 from seastate.operators.cleaning import TEST, split_audit, temporal_split
-from seastate.operators.features import prepare_features
+from seastate.operators.features import derive_row_features, prepare_features
 from seastate.plans import sqlparts as sq
-from seastate.schema import CELL
+from seastate.schema import CELL, RAW_COLUMNS
 from seastate.sources.tables import (
     RunSettings,
     read_run_settings,
+    normalize_raw_grid,
     read_table,
     run_settings,
 )
 
 DEFAULT_RUN = 101
 
+# Settings of a run when none is configured: 1 m/s calm limit, training from
+# 2018-01-01 up to the test start on 2022-12-31, wave-age limits 1.3 and 2.0.
+DEFAULT_SETTINGS = RunSettings(
+    run_id=0, run="default", version="default", profile="full",
+    train_start=dt.date(2018, 1, 1), test_start=dt.date(2022, 12, 31), min_speed=1.0,
+    wa_young=1.3, wa_old=2.0, use_sampling=False, n_samples=50_000, seed=42, epochs=200,
+    batch_size=64, val_share=0.2, patience=10, explain_rows=1000, load_model=False,
+    features=(), target="y", widths=(64, 128, 256, 512), head_width=128,
+)
+
+
+def baseline_cell_report(raw: DataFrame, settings: RunSettings = DEFAULT_SETTINGS,
+                         distinct: bool = True) -> DataFrame:
+    """Per-cell baseline error report of a raw long grid (``distinct=False`` keeps repeats)."""
+    obs = normalize_raw_grid(raw, [c for c in RAW_COLUMNS if c in raw.columns])
+    rows = derive_row_features(obs.distinct() if distinct else obs, "core")
+    kept = clim.with_climatology(temporal_split(rows, settings))
+    scored = rep.score(rep.baseline_prediction(kept.where(F.col("split") == TEST)))
+    return rep.cell_error_map(scored)
+
 
 def features(spark: SparkSession, root: str, profile: str = "full") -> DataFrame:
     return prepare_features(read_table(spark, root, "sea_obs"), profile)
