@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seastate.operators.cleaning import TRAIN
@@ -53,17 +53,19 @@ def global_climatology(split_rows: DataFrame, by: Sequence[str] = ()) -> DataFra
 
 
 def climatology_from_partials(partials: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    g = global_from_partials(partials, by)
-    # One row per group of ``by`` (a run): a handful of rows, safe to broadcast.
-    joined = partials.join(F.broadcast(g), list(by)) if by else partials.crossJoin(F.broadcast(g))
-    return joined.select(
+    """Per-cell means with the global training mean as fallback.
+
+    The global sums come from a window over the per-cell partials (one row
+    per cell and group, bounded by the lattice), so the observations feed
+    one aggregate only instead of a second branch for the global mean.
+    """
+    w = Window.partitionBy(*by) if by else Window.partitionBy()
+    g_hs = F.try_divide(F.sum("hs_sum").over(w), F.sum("hs_n").over(w))
+    g_st = F.try_divide(F.sum("st_sum").over(w), F.sum("st_n").over(w))
+    return partials.select(
         *by, *CELL,
-        F.coalesce(
-            F.when(F.col("hs_n") > 0, F.col("hs_sum") / F.col("hs_n")), F.col("Hs_mean")
-        ).alias("Hs_mean_train"),
-        F.coalesce(
-            F.when(F.col("st_n") > 0, F.col("st_sum") / F.col("st_n")), F.col("Steepness_mean")
-        ).alias("Steepness_mean_train"),
+        F.coalesce(F.when(F.col("hs_n") > 0, F.col("hs_sum") / F.col("hs_n")), g_hs).alias("Hs_mean_train"),
+        F.coalesce(F.when(F.col("st_n") > 0, F.col("st_sum") / F.col("st_n")), g_st).alias("Steepness_mean_train"),
         F.col("n_train").cast("bigint").alias("n_train"),
     )
 

@@ -99,11 +99,12 @@ def derive_row_features(obs: DataFrame, profile: str = "full", carry: tuple[str,
     return out
 
 
-def prepare_features(raw: DataFrame, profile: str = "full") -> DataFrame:
+def prepare_features(raw: DataFrame, profile: str = "full", norms: bool = True) -> DataFrame:
     """Raw long grid to the feature table of ``profile`` ('full' 38 or 'core' 19 columns).
 
     One row per distinct input row (exact repeats once); calm and land rows
-    stay. ``lat_norm``/``lon_norm`` use bounds over all input rows.
+    stay. ``lat_norm``/``lon_norm`` use bounds over all input rows; with
+    ``norms=False`` they are left out (and their bounds aggregate is skipped).
     """
     cols = profile_columns(profile)
     need = RAW_COLUMNS if profile == "full" else CORE_RAW_COLUMNS
@@ -112,9 +113,10 @@ def prepare_features(raw: DataFrame, profile: str = "full") -> DataFrame:
     require_columns(raw, need, f"raw grid ({profile} profile)")
     present = [c for c in RAW_COLUMNS if c in raw.columns]
     obs = normalize_raw_grid(raw, present)
-    bounds = coordinate_bounds(obs)
     rows = derive_row_features(distinct_rows(obs), profile)
-    return normalize_coordinates(rows, bounds).select(*cols)
+    if not norms:
+        return rows.select(*[c for c in cols if c not in ("lat_norm", "lon_norm")])
+    return normalize_coordinates(rows, coordinate_bounds(obs)).select(*cols)
 
 
 def prepare_core_features(raw: DataFrame) -> DataFrame:

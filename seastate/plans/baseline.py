@@ -49,12 +49,13 @@ def baseline_cell_report(raw: DataFrame, settings: RunSettings = DEFAULT_SETTING
     return rep.cell_error_map(scored)
 
 
-def features(spark: SparkSession, root: str, profile: str = "full") -> DataFrame:
-    return prepare_features(read_table(spark, root, "sea_obs"), profile)
+def features(spark: SparkSession, root: str, profile: str = "full", norms: bool = True) -> DataFrame:
+    return prepare_features(read_table(spark, root, "sea_obs"), profile, norms)
 
 
 def split_rows(spark: SparkSession, root: str, settings: RunSettings) -> DataFrame:
-    return temporal_split(features(spark, root), settings)
+    """Kept rows of a run (no position norms: the baseline and climatology never use them)."""
+    return temporal_split(features(spark, root, norms=False), settings)
 
 
 def climatology_rows(spark: SparkSession, root: str, settings: RunSettings) -> DataFrame:
@@ -88,7 +89,7 @@ def temporal_split_job(spark: SparkSession, root: str, run_id: int = DEFAULT_RUN
 
 def split_audit_job(spark: SparkSession, root: str) -> DataFrame:
     """Cleaning and split counts for every configured run, in one scan."""
-    return split_audit(features(spark, root), read_run_settings(spark, root))
+    return split_audit(features(spark, root, norms=False), read_run_settings(spark, root))
 
 
 def cell_climatology_job(spark: SparkSession, root: str, run_id: int = DEFAULT_RUN) -> DataFrame:
