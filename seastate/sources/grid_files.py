@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from seastate.schema import RAW_VALUE_COLUMNS
+from seastate.session import ship_package
 
 
 def slab_schema(variables: Sequence[str] = tuple(RAW_VALUE_COLUMNS)) -> T.StructType:
@@ -82,6 +83,7 @@ def list_grid_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame
 def ingest_grid_files(spark: SparkSession, folder: str, pattern: str = "*.nc", decoder: str = "netcdf",
                       variables: Sequence[str] = tuple(RAW_VALUE_COLUMNS), tasks: int | None = None) -> DataFrame:
     """Decode every matching file in parallel into slabs named like the raw grid."""
+    ship_package(spark)
     dec = DECODERS[decoder]
     vs = list(variables)
     schema = slab_schema(vs)
@@ -114,6 +116,7 @@ def slab_to_npz_arrays(pdf: pd.DataFrame, variables: Sequence[str]) -> dict:
 
 def write_npz_files(slabs: DataFrame, folder: str, variables: Sequence[str] = tuple(RAW_VALUE_COLUMNS)) -> DataFrame:
     """Write one ``.npz`` archive per source file (one task per file); returns (file, steps) written."""
+    ship_package(slabs.sparkSession)
     vs = list(variables)
 
     def write(pdf: pd.DataFrame) -> pd.DataFrame:
