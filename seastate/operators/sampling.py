@@ -25,9 +25,10 @@ BRACKET_LIMIT = 100_000
 APPROX_ACCURACY = 10_000
 
 
-def seeded_uniform(seed: int, cols: Sequence[str]) -> Column:
-    """A value in [0, 1) from a 64-bit hash of the seed and the row's columns."""
-    h = F.xxhash64(F.lit(int(seed)), *[F.col(c) for c in cols])
+def seeded_uniform(seed, cols: Sequence[str]) -> Column:
+    """A value in [0, 1) from a 64-bit hash of the seed (an int or a Column) and the row's columns."""
+    sc = seed if isinstance(seed, Column) else F.lit(int(seed)).cast("bigint")
+    h = F.xxhash64(sc, *[F.col(c) for c in cols])
     return (h.bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF))).cast("double") / F.lit(HASH_SCALE)
 
 
@@ -46,7 +47,7 @@ def _keep_fraction(k: int, n: int) -> float:
 
 
 def seeded_top_k(
-    df: DataFrame, seed: int, hash_cols: Sequence[str], quotas: Mapping, by: Sequence[str],
+    df: DataFrame, seed, hash_cols: Sequence[str], quotas: Mapping, by: Sequence[str],
     sizes: Mapping | None = None,
 ) -> DataFrame:
     """Exactly ``min(quota, size)`` rows per group of ``by`` with the smallest seeded hash.

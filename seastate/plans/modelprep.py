@@ -152,17 +152,8 @@ def stratified_rows(spark: SparkSession, train: DataFrame, runs: Sequence[RunSet
         quotas[(r.run_id, "young")] = int(0.3 * n)
         quotas[(r.run_id, "mid")] = int(0.4 * n)
         quotas[(r.run_id, "old")] = int(0.3 * n)
-    seeds = {r.run_id for r in runs}
-    if len({r.seed for r in runs}) != 1:
-        parts = [seeded_top_k(tagged.where(F.col("run_id") == r.run_id), r.seed, SAMPLE_HASH_COLUMNS,
-                              {k: v for k, v in quotas.items() if k[0] == r.run_id}, ["run_id", "stratum"])
-                 for r in runs]
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
-    assert seeds
-    return seeded_top_k(tagged, runs[0].seed, SAMPLE_HASH_COLUMNS, quotas, ["run_id", "stratum"])
+    seed = per_run(runs, lambda r: F.lit(r.seed).cast("bigint"))
+    return seeded_top_k(tagged, seed, SAMPLE_HASH_COLUMNS, quotas, ["run_id", "stratum"])
 
 
 def stratified_sample_job(spark: SparkSession, root: str) -> DataFrame:
@@ -176,12 +167,8 @@ def stratified_sample_job(spark: SparkSession, root: str) -> DataFrame:
 def explain_sample(rows: DataFrame, runs: Sequence[RunSettings]) -> DataFrame:
     """Per run: ``min(explain_rows, available)`` complete test rows, drawn by seeded hash."""
     cand = rows.where((F.col("split") == TEST) & complete_for_run(runs))
-    out = None
-    for r in runs:
-        part = seeded_top_k(cand.where(F.col("run_id") == r.run_id), r.seed, SAMPLE_HASH_COLUMNS,
-                            {(r.run_id,): r.explain_rows}, ["run_id"])
-        out = part if out is None else out.unionByName(part)
-    return out
+    seed = per_run(runs, lambda r: F.lit(r.seed).cast("bigint"))
+    return seeded_top_k(cand, seed, SAMPLE_HASH_COLUMNS, {(r.run_id,): r.explain_rows for r in runs}, ["run_id"])
 
 
 def exact_sample_job(spark: SparkSession, root: str) -> DataFrame:

@@ -5,7 +5,7 @@ Every job reads its table as a file stream, handles each micro-batch in
 :mod:`seastate.streaming.store`), and after the stream is drained returns
 the same rows as the batch job. Exact repeats are recognised however far
 apart they arrive: each batch's distinct rows are anti-joined with the
-stored rows of the same days only (the store is partitioned by day).
+stored rows of the same months only (the store is partitioned by month).
 Per-cell and per-run state is small and rewritten per batch; row-level
 outputs are appended or, where late rows restate them, rewritten per cell
 bucket with dynamic partition overwrite.
@@ -36,7 +36,7 @@ from seastate.streaming import store as S
 RAW_SCHEMA = T.StructType(
     [T.StructField("time", T.TimestampNTZType())] + [T.StructField(c, T.DoubleType()) for c in RAW_COLUMNS[1:]]
 )
-ROW_SCHEMA = T.StructType([*RAW_SCHEMA.fields, T.StructField("day", T.DateType())])
+ROW_SCHEMA = T.StructType([*RAW_SCHEMA.fields, T.StructField("month", T.DateType())])
 
 
 def _source_schema(spark: SparkSession, folder: str, table: str) -> T.StructType:
@@ -46,17 +46,17 @@ def _source_schema(spark: SparkSession, folder: str, table: str) -> T.StructType
 def new_distinct_rows(obs: DataFrame, state: str, batch_id: int, name: str = "rows") -> DataFrame:
     """This batch's distinct rows not seen in earlier batches; stored and returned (read back)."""
     spark = obs.sparkSession
-    rows = obs.select(*RAW_COLUMNS).distinct().withColumn("day", F.to_date("time"))
-    days = [r.day for r in rows.select("day").distinct().collect()]
-    prev = S.read_batches(spark, state, name, ROW_SCHEMA, before=batch_id).where(F.col("day").isin(days))
+    rows = obs.select(*RAW_COLUMNS).distinct().withColumn("month", F.trunc(F.to_date("time"), "month"))
+    months = [r.month for r in rows.select("month").distinct().collect()]
+    prev = S.read_batches(spark, state, name, ROW_SCHEMA, before=batch_id).where(F.col("month").isin(months))
     cond = [rows[c].eqNullSafe(prev[c]) for c in RAW_COLUMNS]
-    new = rows.join(prev, cond, "left_anti") if days else rows
-    S.write_batch(new, state, name, batch_id, partition_by=["day"])
+    new = rows.join(prev, cond, "left_anti") if months else rows
+    S.write_batch(new, state, name, batch_id, partition_by=["month"])
     return S.read_batches(spark, state, name, ROW_SCHEMA).where(F.col("batch") == batch_id).drop("batch")
 
 
 def _stored_rows(spark: SparkSession, state: str, upto: int, name: str = "rows") -> DataFrame:
-    return S.read_batches(spark, state, name, ROW_SCHEMA, upto=upto).drop("batch", "day")
+    return S.read_batches(spark, state, name, ROW_SCHEMA, upto=upto).drop("batch", "month")
 
 
 def _union_all(dfs):
@@ -321,7 +321,7 @@ def stream_extract_point_series(spark: SparkSession, folder: str, state: str,
     ).select("point_id", "latitude", "longitude")
 
     def handle(df: DataFrame, bid: int) -> None:
-        new = new_distinct_rows(normalize_raw_grid(df), state, bid).drop("day")
+        new = new_distinct_rows(normalize_raw_grid(df), state, bid).drop("month")
         old_axes = S.latest_snapshot(spark, state, "axes", AXES_SCHEMA, before=bid)
         batch_axes = G.grid_axis_arrays(new)
         axes = old_axes.unionByName(batch_axes).agg(
