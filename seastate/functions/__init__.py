@@ -15,6 +15,7 @@ from seastate.functions.physics import (
     wavelength,
     wind_cosine,
     wind_length_scale,
+    wind_direction,
     wind_sine,
     wind_speed,
 )
@@ -34,6 +35,7 @@ __all__ = [
     "wavelength",
     "wind_cosine",
     "wind_length_scale",
+    "wind_direction",
     "wind_sine",
     "wind_speed",
 ]

@@ -102,3 +102,8 @@ def relative_error(truth: Column | str, pred: Column | str, eps: float = ERROR_E
 def frame_label(ts: Column | str) -> Column:
     """Frame name of a time step: ``variable_yyyy-MM-dd_HH:mm:ss``."""
     return F.concat(F.lit("variable_"), F.date_format(_c(ts), "yyyy-MM-dd_HH:mm:ss"))
+
+
+def wind_direction(u: Column | str, v: Column | str, speed: Column | str) -> tuple[Column, Column]:
+    """``(u10_cosine, u10_sine)``: the wind's unit direction; calm wind gives (0, 0)."""
+    return wind_cosine(u, speed), wind_sine(v, speed)

@@ -83,3 +83,13 @@ def attach_climatology(split_rows: DataFrame, clim: DataFrame, by: Sequence[str]
 
 def with_climatology(split_rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return attach_climatology(split_rows, cell_climatology(split_rows, by), by)
+
+
+def fill_climatology(df: DataFrame, means: DataFrame) -> DataFrame:
+    """Replace missing cell means with the global training means of a one-row ``means`` table
+    (``Hs_mean``, ``Steepness_mean``); the one row is broadcast."""
+    m = means.select(F.col("Hs_mean").alias("_hs_g"), F.col("Steepness_mean").alias("_st_g"))
+    return df.crossJoin(F.broadcast(m)).withColumns({
+        "Hs_mean_train": F.coalesce(F.col("Hs_mean_train"), F.col("_hs_g")),
+        "Steepness_mean_train": F.coalesce(F.col("Steepness_mean_train"), F.col("_st_g")),
+    }).drop("_hs_g", "_st_g")

@@ -35,6 +35,30 @@ from seastate.schema import (
 from seastate.sources.tables import distinct_rows, normalize_raw_grid
 
 
+# Raw names renamed in the feature table.
+RENAMES = {"time": "Time", "swh": "Hs", "pp1d": "Peak_period"}
+
+
+def canonical_columns(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Rename raw names (``time``, ``swh``, ``pp1d``) and project an ordered column list."""
+    out = df.withColumnsRenamed({k: v for k, v in RENAMES.items() if k in df.columns})
+    return out.select(*columns) if columns else out
+
+
+def encode_directions(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
+    """Add ``<c>_cos`` and ``<c>_sin`` for angles in degrees (no compass correction)."""
+    enc = {}
+    for d in cols or DIRECTIONS:
+        enc[f"{d}_cos"] = direction_cos(d)
+        enc[f"{d}_sin"] = direction_sin(d)
+    return df.withColumns(enc)
+
+
+def encode_longitude(df: DataFrame) -> DataFrame:
+    """Add ``lon_sin`` and ``lon_cos``; latitude has no such encoding."""
+    return df.withColumns({"lon_sin": direction_sin("longitude"), "lon_cos": direction_cos("longitude")})
+
+
 def coordinate_bounds(df: DataFrame, lat: str = "latitude", lon: str = "longitude") -> DataFrame:
     """One row of latitude and longitude minimum and maximum (a partial/final aggregate)."""
     return df.agg(

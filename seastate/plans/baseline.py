@@ -300,3 +300,7 @@ SELECT latitude, longitude, """ + ", ".join(_band(m, 10) for m in ("y_true", "y_
 FROM cells, b
 """
 CONTOUR_BANDS_CELL_ERROR_SQL = sq.baseline_base() + CONTOUR_BANDS_TAIL
+
+STREAM_PREPARE_FEATURES_SQL = sq.with_ctes(sq.OBS_CTE, sq.FEATURES_CTE) + (
+    "SELECT " + sq.FULL_SELECT.replace("lat_norm, ", "").replace("lon_norm, ", "") + " FROM features"
+)

@@ -140,3 +140,17 @@ SELECT 'variable_' || strftime(r.time, '%Y-%m-%d_%H:%M:%S') AS frame, r.time, r.
                  ELSE least(floor((r.swh - b.lo) / (b.hi - b.lo) * 120) + 1, 120) END AS BIGINT) AS band
 FROM rows r JOIN b USING (time)
 """
+
+_SERIES_CTE = _SNAP + f""",
+series AS (
+  SELECT s.point_id, o.time, s.latitude, s.longitude, {", ".join(f"o.{v}" for v in RAW_VALUE_COLUMNS)}
+  FROM snapped s JOIN obs o ON o.latitude = s.cell_latitude AND o.longitude = s.cell_longitude
+  WHERE s.latitude IS NOT NULL AND s.longitude IS NOT NULL)
+"""
+
+POINT_FEATURES_SQL = sq.with_ctes(
+    sq.OBS_CTE, _SERIES_CTE,
+    sq.FEATURES_CTE.replace("FROM obs),", "FROM series),").replace(
+        'f0 AS (SELECT time AS "Time",', 'f0 AS (SELECT point_id, time AS "Time",').replace(
+        '  SELECT "Time", latitude, longitude, "Hs",', '  SELECT point_id, "Time", latitude, longitude, "Hs",'),
+) + f"SELECT point_id, {sq.FULL_SELECT} FROM features"

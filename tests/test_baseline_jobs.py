@@ -30,3 +30,7 @@ CASES = [
 def test_job_matches_sql(spark, request, job, sql, which):
     root = request.getfixturevalue(which)
     assert_same_rows(job(spark, root), root, sql)
+
+
+def test_streamed_feature_columns_sql(spark, sf001):
+    assert_same_rows(B.features(spark, sf001, norms=False), sf001, B.STREAM_PREPARE_FEATURES_SQL)

@@ -17,6 +17,7 @@ CASES = [
     (P.nearest_cell_lookup_job, P.NEAREST_CELL_LOOKUP_SQL),
     (P.extract_point_series_job, P.EXTRACT_POINT_SERIES_SQL),
     (P.export_time_frames_job, P.EXPORT_TIME_FRAMES_SQL),
+    (P.point_features_job, P.POINT_FEATURES_SQL),
 ]
 
 
@@ -76,3 +77,26 @@ def test_frame_label_and_bands(spark):
     assert {r.frame for r in frames} == {"variable_2019-05-15_18:00:00"}
     bands = {(r.latitude, r.longitude): r.band for r in frames}
     assert bands[(1.0, 10.0)] == 1 and bands[(0.0, 12.0)] == 120 and bands[(0.0, 11.0)] is None
+
+
+def test_ascending_keeps_every_cell_value(spark, odd):
+    from seastate.sources.tables import read_slabs
+    slabs = read_slabs(spark, odd)
+    a = G.flatten_slabs(G.ascending_slabs(slabs)).collect()
+    b = G.flatten_slabs(slabs).collect()
+    assert sorted(map(repr, a)) == sorted(map(repr, b))
+    for r in G.ascending_slabs(slabs).collect():
+        assert r.latitude == sorted(r.latitude) and r.longitude == sorted(r.longitude)
+
+
+def test_named_helpers(spark):
+    from seastate.operators.climatology import fill_climatology
+    from seastate.operators.features import canonical_columns, encode_directions
+    df = spark.createDataFrame([(None, 2.0), (1.0, None)], "Hs_mean_train double, Steepness_mean_train double")
+    means = spark.createDataFrame([(4.0, 0.5, 1, 1)], "Hs_mean double, Steepness_mean double, n_hs long, n_steepness long")
+    got = sorted(tuple(r) for r in fill_climatology(df, means).collect())
+    assert got == [(1.0, 0.5), (4.0, 2.0)]
+    raw = spark.createDataFrame([(0.0, 90.0, 360.0)], "swh double, mwd double, pp1d double")
+    r = encode_directions(canonical_columns(raw), ["mwd", "Peak_period"]).first()
+    assert r.Hs == 0.0 and abs(r.mwd_cos) < 1e-12 and abs(r.mwd_sin - 1) < 1e-12
+    assert abs(r.Peak_period_cos - 1) < 1e-12 and abs(r.Peak_period_sin) < 1e-12
