@@ -100,3 +100,20 @@ def test_named_helpers(spark):
     r = encode_directions(canonical_columns(raw), ["mwd", "Peak_period"]).first()
     assert r.Hs == 0.0 and abs(r.mwd_cos) < 1e-12 and abs(r.mwd_sin - 1) < 1e-12
     assert abs(r.Peak_period_cos - 1) < 1e-12 and abs(r.Peak_period_sin) < 1e-12
+
+
+def test_bucketed_nearest_matches_broadcast(spark):
+    import random
+    rnd = random.Random(3)
+    axis = sorted({round(rnd.uniform(-50, 50), 2) for _ in range(3000)})
+    pts = [(i, rnd.uniform(-60, 60)) for i in range(400)] + [(1000, axis[5]), (1001, (axis[7] + axis[8]) / 2), (1002, None)]
+    ax = spark.createDataFrame([(x,) for x in axis], "latitude double")
+    p = spark.createDataFrame(pts, "point_id long, latitude double")
+    got = {r.point_id: r.cell_latitude for r in G.nearest_on_axis(p, "latitude", ax, "latitude", "cell_latitude", per_bucket=16).collect()}
+
+    def brute(x):
+        if x is None:
+            return None
+        return min(axis, key=lambda a: (abs(a - x), -a))
+
+    assert got == {i: brute(x) for i, x in pts}
