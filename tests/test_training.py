@@ -63,3 +63,15 @@ def test_reload_and_evaluate(spark, sf001):
     rows = T.reload_and_evaluate_job(spark, sf001).collect()
     assert [r.run_id for r in rows] == [105]
     assert rows[0].n_used > 0 and np.isfinite(rows[0].mape)
+
+
+def test_report_overwrite_is_per_run_and_version(spark):
+    from seastate.sources.results import read_report, write_report
+    root = work_path(spark, "t-reports")
+    a = spark.createDataFrame([(1, 1.0)], "k long, v double")
+    write_report(a, root, "cell_error", "r1", "v1")
+    write_report(a.union(a), root, "cell_error", "r1", "v2")
+    write_report(spark.createDataFrame([(2, 2.0)], "k long, v double"), root, "cell_error", "r1", "v1")
+    assert read_report(spark, root, "cell_error", "r1", "v2").count() == 2
+    got = read_report(spark, root, "cell_error", "r1", "v1").collect()
+    assert [(r.k, r.v) for r in got] == [(2, 2.0)]
