@@ -304,3 +304,42 @@ CONTOUR_BANDS_CELL_ERROR_SQL = sq.baseline_base() + CONTOUR_BANDS_TAIL
 STREAM_PREPARE_FEATURES_SQL = sq.with_ctes(sq.OBS_CTE, sq.FEATURES_CTE) + (
     "SELECT " + sq.FULL_SELECT.replace("lat_norm, ", "").replace("lon_norm, ", "") + " FROM features"
 )
+
+
+# ---- added analyses ---------------------------------------------------------
+
+def cell_error_trend_job(spark: SparkSession, root: str, run_id: int = DEFAULT_RUN) -> DataFrame:
+    """Per cell and test month: mean baseline row error, to see whether the training
+    climatology drifts over the test period."""
+    scored = baseline_scored(spark, root, run_id)
+    return scored.groupBy(*CELL, F.trunc(F.to_date("Time"), "month").alias("month")).agg(
+        F.avg("error").alias("error"), F.count("error").cast("bigint").alias("n_used"),
+        F.count(F.lit(1)).cast("bigint").alias("n_rows"),
+    )
+
+
+def regime_share_job(spark: SparkSession, root: str, run_id: int = DEFAULT_RUN) -> DataFrame:
+    """Per cell: share of training rows that are wind sea, swell or between (wave age unknown
+    counts as between), from the run's thresholds."""
+    s = run_settings(spark, root, run_id)
+    rows = split_rows(spark, root, s).where(F.col("split") == "train")
+    w = F.col("Wave_age")
+    return rows.groupBy(*CELL).agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_train"),
+        (F.count_if(w <= s.wa_young) / F.count(F.lit(1))).alias("wind_sea_share"),
+        (F.count_if(w > s.wa_old) / F.count(F.lit(1))).alias("swell_share"),
+    )
+
+
+CELL_ERROR_TREND_SQL = sq.baseline_base() + """
+SELECT latitude, longitude, CAST(date_trunc('month', "Time") AS DATE) AS month, avg(error) AS error,
+       CAST(count(error) AS BIGINT) AS n_used, CAST(count(*) AS BIGINT) AS n_rows
+FROM scored GROUP BY ALL
+"""
+
+REGIME_SHARE_SQL = sq.with_ctes(sq.OBS_CTE, sq.FEATURES_CTE, sq.split_cte(DEFAULT_RUN)) + """
+SELECT latitude, longitude, CAST(count(*) AS BIGINT) AS n_train,
+       count(*) FILTER (WHERE "Wave_age" <= (SELECT wa_young FROM settings)) / count(*) AS wind_sea_share,
+       count(*) FILTER (WHERE "Wave_age" > (SELECT wa_old FROM settings)) / count(*) AS swell_share
+FROM split_rows WHERE split = 'train' GROUP BY latitude, longitude
+"""

@@ -22,6 +22,8 @@ CASES = [
     (B.rasterize_cell_errors_job, B.RASTERIZE_CELL_ERRORS_SQL),
     (B.regime_error_rasters_job, B.REGIME_ERROR_RASTERS_SQL),
     (B.contour_bands_cell_error_job, B.CONTOUR_BANDS_CELL_ERROR_SQL),
+    (B.cell_error_trend_job, B.CELL_ERROR_TREND_SQL),
+    (B.regime_share_job, B.REGIME_SHARE_SQL),
 ]
 
 
