@@ -75,3 +75,10 @@ def test_report_overwrite_is_per_run_and_version(spark):
     assert read_report(spark, root, "cell_error", "r1", "v2").count() == 2
     got = read_report(spark, root, "cell_error", "r1", "v1").collect()
     assert [(r.k, r.v) for r in got] == [(2, 2.0)]
+
+
+def test_averaged_shards_still_learn(spark):
+    fit, val, var = _learnable(spark, n=4000, seed=7)
+    st = train(spark, fit, val, 3, [8, 8], 16, epochs=10, batch_size=32, patience=4, seed=3,
+               state_dir=work_path(spark, "t-shards"), min_shard_rows=500)
+    assert st.best_val < 0.6 * var
