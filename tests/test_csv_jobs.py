@@ -26,6 +26,7 @@ def test_job_matches_sql(spark, request, job, sql, which):
 
 
 def _lines(spark, rows):
+    # Made-up CSV lines for the test, including deliberately broken times.
     return spark.createDataFrame(rows, "file_name string, line_no long, line string")
 
 

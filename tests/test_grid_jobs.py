@@ -29,6 +29,7 @@ def test_job_matches_sql(spark, request, job, sql, which):
 
 
 def _slab(spark):
+    # A made-up 2 x 3 slab for the test (not real wave data).
     nan = float("nan")
     vals = [[1.0, 2.0, 3.0], [4.0, nan, 6.0]]
     row = {"source_file": "a.nc", "time": dt.datetime(2019, 5, 15, 18), "latitude": [1.0, 0.0],

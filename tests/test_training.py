@@ -11,6 +11,7 @@ from seastate.session import work_path
 
 
 def _learnable(spark, n=3000, seed=0):
+    # Made-up rows with a known non-linear target, for the test only.
     rng = np.random.default_rng(seed)
     x = rng.normal(size=(n, 3))
     y = np.sin(x[:, 0]) + 0.5 * x[:, 1] ** 2 - x[:, 2]
