@@ -1,9 +1,10 @@
 """Parallel ingest of gridded binary files into slabs (one row per file and time step).
 
 Files are found with the ``binaryFile`` source selecting only ``path`` (file
-contents are never read by Spark or shipped through it), spread over tasks
-by path, and each task decodes its files with a decoder that yields one
-slab per time step, so a multi-year file never becomes one huge value.
+contents are never read by Spark or shipped through it). A first pass reads
+each file's time axis; the files are then cut into time-step ranges that are
+spread over tasks, and each task decodes its ranges into one slab per time
+step, so a multi-year file is neither one task nor one huge value.
 
 Decoders: ``npz`` (NumPy archives with ``time``, ``latitude``,
 ``longitude`` and one ``[time][lat][lon]`` array per variable) and
@@ -37,38 +38,54 @@ def _local(path: str) -> str:
     return path[len("file:"):] if path.startswith("file:") else path
 
 
-def decode_npz(path: str, variables: Sequence[str]) -> Iterator[dict]:
+def npz_steps(path: str) -> int:
+    with np.load(_local(path), allow_pickle=False) as z:
+        return int(z["time"].shape[0])
+
+
+def decode_npz(path: str, variables: Sequence[str], start: int = 0, stop: int | None = None) -> Iterator[dict]:
     with np.load(_local(path), allow_pickle=False) as z:
         times = z["time"].astype("datetime64[us]")
         lat = z["latitude"].astype(np.float64).tolist()
         lon = z["longitude"].astype(np.float64).tolist()
         arrays = {v: z[v] for v in variables}
-        for k, t in enumerate(times):
-            row = {"time": pd.Timestamp(t).to_pydatetime(), "latitude": lat, "longitude": lon}
+        end = len(times) if stop is None else min(stop, len(times))
+        for k in range(start, end):
+            row = {"time": pd.Timestamp(times[k]).to_pydatetime(), "latitude": lat, "longitude": lon}
             for v in variables:
                 row[v] = np.asarray(arrays[v][k], dtype=np.float64).tolist()
             yield row
 
 
-def decode_netcdf(path: str, variables: Sequence[str]) -> Iterator[dict]:
+def _netcdf(path: str):
     try:
         import xarray as xr
     except ImportError as e:
         raise ImportError("the netcdf decoder needs xarray installed on the executors") from e
     ds = xr.open_dataset(_local(path))
-    tname = "time" if "time" in ds.coords else "valid_time"
+    return ds, ("time" if "time" in ds.coords else "valid_time")
+
+
+def netcdf_steps(path: str) -> int:
+    ds, tname = _netcdf(path)
+    return int(ds.sizes[tname])
+
+
+def decode_netcdf(path: str, variables: Sequence[str], start: int = 0, stop: int | None = None) -> Iterator[dict]:
+    ds, tname = _netcdf(path)
     lat = ds["latitude"].values.astype(np.float64).tolist()
     lon = ds["longitude"].values.astype(np.float64).tolist()
-    for k in range(ds.sizes[tname]):
+    end = ds.sizes[tname] if stop is None else min(stop, ds.sizes[tname])
+    for k in range(start, end):
         row = {"time": pd.Timestamp(ds[tname].values[k]).to_pydatetime(), "latitude": lat, "longitude": lon}
         for v in variables:
             row[v] = ds[v].isel({tname: k}).values.astype(np.float64).tolist()
         yield row
 
 
-DECODERS: dict[str, Callable[[str, Sequence[str]], Iterator[dict]]] = {
-    "npz": decode_npz,
-    "netcdf": decode_netcdf,
+DECODERS: dict[str, tuple[Callable[[str], int], Callable[..., Iterator[dict]]]] = {
+    "npz": (npz_steps, decode_npz),
+    "netcdf": (netcdf_steps, decode_netcdf),
 }
 
 
@@ -81,24 +98,40 @@ def list_grid_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame
 
 
 def ingest_grid_files(spark: SparkSession, folder: str, pattern: str = "*.nc", decoder: str = "netcdf",
-                      variables: Sequence[str] = tuple(RAW_VALUE_COLUMNS), tasks: int | None = None) -> DataFrame:
-    """Decode every matching file in parallel into slabs named like the raw grid."""
+                      variables: Sequence[str] = tuple(RAW_VALUE_COLUMNS), steps_per_task: int = 64,
+                      tasks: int | None = None) -> DataFrame:
+    """Decode every matching file in parallel into slabs named like the raw grid.
+
+    A first pass reads only each file's time axis; each file is then cut
+    into ranges of ``steps_per_task`` time steps, and the ranges (not whole
+    files) are spread over tasks, so one long file does not become one task.
+    """
     ship_package(spark)
-    dec = DECODERS[decoder]
+    count, dec = DECODERS[decoder]
     vs = list(variables)
     schema = slab_schema(vs)
     files = list_grid_files(spark, folder, pattern)
     n = tasks or spark.sparkContext.defaultParallelism
+    step = int(steps_per_task)
+
+    def sizes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            yield pd.DataFrame({"path": pdf["path"], "steps": [count(p) for p in pdf["path"]]})
+
+    counted = files.select("path").repartition(n, "path").mapInPandas(sizes, "path string, steps long")
+    ranges = counted.select(
+        "path", F.explode(F.sequence(F.lit(0), F.greatest(F.col("steps") - 1, F.lit(0)), F.lit(step))).alias("start")
+    ).where(F.col("start") < F.greatest(F.col("steps"), F.lit(1)))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            for path in pdf["path"]:
+            for path, start in zip(pdf["path"], pdf["start"]):
                 name = path.rsplit("/", 1)[-1]
-                rows = [{"source_file": name, **r} for r in dec(path, vs)]
+                rows = [{"source_file": name, **r} for r in dec(path, vs, int(start), int(start) + step)]
                 if rows:
                     yield pd.DataFrame(rows, columns=schema.fieldNames())
 
-    return files.repartition(n, "path").select("path").mapInPandas(run, schema)
+    return ranges.repartition(n, "path", "start").mapInPandas(run, schema)
 
 
 def slab_to_npz_arrays(pdf: pd.DataFrame, variables: Sequence[str]) -> dict:
