@@ -2,7 +2,7 @@
 
 One grouped aggregate over the kept rows yields per-cell sums and counts;
 the global training mean is folded from those per-cell partials (a second,
-tiny aggregate), so the observations are scanned once. ``by`` adds leading
+tiny aggregate over the reused shuffle), so the observations are scanned once. ``by`` adds leading
 group keys (such as ``run_id``) so one pass serves several runs. Joins back
 to rows go through adaptive execution: it broadcasts the per-cell table when
 its runtime size allows and splits the hot cell's partition otherwise.
@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seastate.operators.cleaning import TRAIN
@@ -55,17 +55,20 @@ def global_climatology(split_rows: DataFrame, by: Sequence[str] = ()) -> DataFra
 def climatology_from_partials(partials: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per-cell means with the global training mean as fallback.
 
-    The global sums come from a window over the per-cell partials (one row
-    per cell and group, bounded by the lattice), so the observations feed
-    one aggregate only instead of a second branch for the global mean.
+    The global means are folded from the same per-cell partials (one row
+    per group, so at most one per run) and broadcast back; the partials'
+    shuffle is reused, so the observations feed one aggregate only and no
+    task ever holds every cell.
     """
-    w = Window.partitionBy(*by) if by else Window.partitionBy()
-    g_hs = F.try_divide(F.sum("hs_sum").over(w), F.sum("hs_n").over(w))
-    g_st = F.try_divide(F.sum("st_sum").over(w), F.sum("st_n").over(w))
-    return partials.select(
+    g = global_from_partials(partials, by).select(
+        *by, F.col("Hs_mean").alias("_hs_g"), F.col("Steepness_mean").alias("_st_g")
+    )
+    # ``g`` has one row per group of ``by`` (configuration-sized).
+    joined = partials.join(F.broadcast(g), list(by), "left") if by else partials.crossJoin(F.broadcast(g))
+    return joined.select(
         *by, *CELL,
-        F.coalesce(F.when(F.col("hs_n") > 0, F.col("hs_sum") / F.col("hs_n")), g_hs).alias("Hs_mean_train"),
-        F.coalesce(F.when(F.col("st_n") > 0, F.col("st_sum") / F.col("st_n")), g_st).alias("Steepness_mean_train"),
+        F.coalesce(F.when(F.col("hs_n") > 0, F.col("hs_sum") / F.col("hs_n")), F.col("_hs_g")).alias("Hs_mean_train"),
+        F.coalesce(F.when(F.col("st_n") > 0, F.col("st_sum") / F.col("st_n")), F.col("_st_g")).alias("Steepness_mean_train"),
         F.col("n_train").cast("bigint").alias("n_train"),
     )
 
@@ -76,9 +79,27 @@ def cell_climatology(split_rows: DataFrame, by: Sequence[str] = ()) -> DataFrame
 
 
 def attach_climatology(split_rows: DataFrame, clim: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Left-join per-cell means onto every row; row count unchanged."""
+    """Left-join per-cell means onto every row; row count unchanged.
+
+    Rows with a NULL key get NULL means, as in a plain left join. The join
+    itself is null-safe so the optimizer infers no not-NULL filter on the
+    per-cell side: such a filter would be pushed below the de-duplication
+    and keep the rows and the climatology from sharing one shuffle of the
+    observations.
+    """
     keys = [*by, *CELL]
-    return split_rows.join(clim.select(*keys, "Hs_mean_train", "Steepness_mean_train"), keys, "left")
+    right = clim.select(*[F.col(k).alias(f"_k_{k}") for k in keys], "Hs_mean_train", "Steepness_mean_train")
+    cond = [F.col(k).eqNullSafe(F.col(f"_k_{k}")) for k in keys]
+    has_key = F.lit(True)
+    for k in keys:
+        has_key = has_key & F.col(k).isNotNull()
+    joined = split_rows.join(right, cond, "left")
+    rest = [c for c in split_rows.columns if c not in keys]
+    return joined.select(
+        *keys, *rest,
+        F.when(has_key, F.col("Hs_mean_train")).alias("Hs_mean_train"),
+        F.when(has_key, F.col("Steepness_mean_train")).alias("Steepness_mean_train"),
+    )
 
 
 def with_climatology(split_rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
