@@ -43,13 +43,27 @@ def split_label(time: Column | str, train_start: dt.date, test_start: dt.date) -
 
 
 def temporal_split(features: DataFrame, settings: RunSettings) -> DataFrame:
-    """Wind filter, then label each row train or test by date; earlier rows are dropped."""
-    kept = calm_wind_filter(features, settings.min_speed)
+    """Wind filter, then label each row train or test by date; earlier rows are dropped.
+
+    The plain lower bound on ``Time`` repeats what the label implies in a
+    form the Parquet scan can use to skip row groups.
+    """
+    kept = calm_wind_filter(features, settings.min_speed).where(F.col("Time") >= midnight(settings.train_start))
     return kept.withColumn(
         "split", split_label("Time", settings.train_start, settings.test_start)
     ).where(F.col("split").isNotNull())
 
 
+def held_out(split_rows: DataFrame, settings: RunSettings) -> DataFrame:
+    """The test rows of a run's split rows.
+
+    ``Time >= test_start`` says the same as ``split = 'test'``; stated on the
+    raw column it reaches the Parquet scan, so jobs over held-out rows read
+    only the row groups of the test period.
+    """
+    return split_rows.where((F.col("split") == TEST) & (F.col("Time") >= midnight(settings.test_start)))
+
+
 def regime(wave_age: Column | str, young: float = 1.3, old: float = 2.0) -> Column:
     """'Wind Sea' for ``Wave_age <= young``, 'Swell' for ``Wave_age > old`` (strictly), else NULL."""
     w = F.col(wave_age) if isinstance(wave_age, str) else wave_age

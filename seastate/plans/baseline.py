@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from seastate.operators import climatology as clim
 from seastate.operators import reports as rep
-from seastate.operators.cleaning import TEST, split_audit, temporal_split
+from seastate.operators.cleaning import held_out, split_audit, temporal_split
 from seastate.operators.features import derive_row_features, prepare_features
 from seastate.plans import sqlparts as sq
 from seastate.schema import CELL, RAW_COLUMNS
@@ -45,7 +45,7 @@ def baseline_cell_report(raw: DataFrame, settings: RunSettings = DEFAULT_SETTING
     obs = normalize_raw_grid(raw, [c for c in RAW_COLUMNS if c in raw.columns])
     rows = derive_row_features(obs.distinct() if distinct else obs, "core")
     kept = clim.with_climatology(temporal_split(rows, settings))
-    scored = rep.score(rep.baseline_prediction(kept.where(F.col("split") == TEST)))
+    scored = rep.score(rep.baseline_prediction(held_out(kept, settings)))
     return rep.cell_error_map(scored)
 
 
@@ -66,7 +66,7 @@ def climatology_rows(spark: SparkSession, root: str, settings: RunSettings) -> D
 
 def baseline_scored(spark: SparkSession, root: str, run_id: int = DEFAULT_RUN) -> DataFrame:
     s = run_settings(spark, root, run_id)
-    rows = climatology_rows(spark, root, s).where(F.col("split") == TEST)
+    rows = held_out(climatology_rows(spark, root, s), s)
     return rep.score(rep.baseline_prediction(rows))
 
 

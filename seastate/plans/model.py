@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from seastate.functions.physics import relative_error
 from seastate.operators import reports as rep
-from seastate.operators.cleaning import TEST
+from seastate.operators.cleaning import held_out
 from seastate.operators.network import Network, attribution_column, predict
 from seastate.operators.runs import run_split_rows
 from seastate.operators.climatology import with_climatology
@@ -49,7 +49,7 @@ def scored_inputs(spark: SparkSession, root: str, s: RunSettings, net: Network,
 def model_scored(spark: SparkSession, root: str, run_id: int = MODEL_RUN, net: Network | None = None) -> DataFrame:
     s = run_settings(spark, root, run_id)
     net = net or saved_network(spark, root, s)
-    rows = scored_inputs(spark, root, s, net).where(F.col("split") == TEST)
+    rows = held_out(scored_inputs(spark, root, s, net), s)
     return rows.select(
         "Time", *CELL, "Wave_age", F.col("_y").alias("y_true"), "y_pred",
         relative_error(F.col("_y"), F.col("y_pred")).alias("error"),
@@ -60,14 +60,14 @@ def batch_predict_job(spark: SparkSession, root: str, run_id: int = MODEL_RUN) -
     s = run_settings(spark, root, run_id)
     net = saved_network(spark, root, s)
     rows = scored_inputs(spark, root, s, net)
-    return rows.where((F.col("split") == TEST) & F.col("complete")).select("Time", *CELL, "y_pred")
+    return held_out(rows, s).where(F.col("complete")).select("Time", *CELL, "y_pred")
 
 
 def batch_predict_refit_job(spark: SparkSession, root: str, run_id: int = MODEL_RUN) -> DataFrame:
     s = run_settings(spark, root, run_id)
     net = saved_network(spark, root, s)
     rows = scored_inputs(spark, root, s, net, refit=True)
-    return rows.where((F.col("split") == TEST) & F.col("complete")).select("Time", *CELL, "y_pred")
+    return held_out(rows, s).where(F.col("complete")).select("Time", *CELL, "y_pred")
 
 
 def model_scores_job(spark: SparkSession, root: str) -> DataFrame:

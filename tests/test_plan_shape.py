@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from seastate.operators import climatology as clim
 from seastate.plans import baseline as B
 from seastate.plans import modelprep as MP
+from seastate.sources.tables import run_settings
 
 
 def final_plan(df) -> str:
@@ -34,3 +35,10 @@ def test_null_key_gets_no_climatology(spark):
     got = clim.with_climatology(rows).orderBy(F.col("latitude").asc_nulls_last()).collect()
     assert got[0].Hs_mean_train == 1.0
     assert got[1].Hs_mean_train is None and got[1].Steepness_mean_train is None
+
+
+def test_held_out_jobs_push_the_test_start_to_the_scan(spark, sf0001):
+    s = run_settings(spark, sf0001, B.DEFAULT_RUN)
+    plan = B.baseline_scores_job(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert f"GreaterThanOrEqual(time,{s.test_start.isoformat()}" in plan
+    assert f"GreaterThanOrEqual(time,{s.train_start.isoformat()}" in plan
