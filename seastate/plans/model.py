@@ -144,6 +144,33 @@ def feature_importance_job(spark: SparkSession, root: str) -> DataFrame:
     return importance(explain_attributions_job(spark, root))
 
 
+def model_skill_map_job(spark: SparkSession, root: str, run_id: int = MODEL_RUN) -> DataFrame:
+    """Per cell: mean squared error of the saved network and of the climatology
+    baseline on the same held-out rows of the run, and the skill score
+    ``1 - mse_model / mse_base`` (positive where the network beats climatology).
+
+    Both predictions come from one pass over the run's rows; rows count only
+    where the truth and both predictions exist. One grouped aggregate, with
+    map-side combining, so the shuffle carries cells, not rows.
+    """
+    s = run_settings(spark, root, run_id)
+    net = saved_network(spark, root, s)
+    rows = held_out(scored_inputs(spark, root, s, net), s).withColumnRenamed("y_pred", "y_model")
+    rows = rep.baseline_prediction(rows).withColumnRenamed("y_pred", "y_base")
+    t = F.col("_y")
+    both = rows.where(t.isNotNull() & F.col("y_model").isNotNull() & F.col("y_base").isNotNull())
+    dm = t - F.col("y_model")
+    db = t - F.col("y_base")
+    per_cell = both.groupBy(*CELL).agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_used"),
+        F.avg(dm * dm).alias("mse_model"),
+        F.avg(db * db).alias("mse_base"),
+    )
+    return per_cell.withColumn(
+        "skill", F.when(F.col("mse_base") > 0, F.lit(1.0) - F.col("mse_model") / F.col("mse_base"))
+    )
+
+
 # ---- reference SQL (DuckDB): the saved two-layer network as joins over its weights ----
 
 def _network_ctes(run_id: int) -> str:
@@ -186,6 +213,22 @@ def _model_sql(tail: str) -> str:
     return model_base() + tail
 
 
+# Network and climatology baseline on the same held-out rows, per cell.
+MODEL_SKILL_MAP_TAIL = """,
+paired AS (
+  SELECT r.latitude, r.longitude, r.y AS y_true, yp.y_pred AS y_model,
+         r."Hs_mean_train" / (r.u10_n + 1e-6) AS y_base
+  FROM test_rows r LEFT JOIN yp USING (rid)),
+cells AS (
+  SELECT latitude, longitude, CAST(count(*) AS BIGINT) AS n_used,
+         avg((y_true - y_model) * (y_true - y_model)) AS mse_model,
+         avg((y_true - y_base) * (y_true - y_base)) AS mse_base
+  FROM paired WHERE y_true IS NOT NULL AND y_model IS NOT NULL AND y_base IS NOT NULL
+  GROUP BY latitude, longitude)
+SELECT *, CASE WHEN mse_base > 0 THEN 1 - mse_model / mse_base END AS skill FROM cells
+"""
+
+
 def _build():
     from seastate.plans import baseline as B
     return {
@@ -198,6 +241,7 @@ def _build():
         "MODEL_REGIME_MAPE_SQL": _model_sql(B.REGIME_MAPE_TAIL),
         "MODEL_ERROR_RASTERS_SQL": _model_sql(B.RASTERIZE_CELL_ERRORS_TAIL),
         "MODEL_CONTOUR_BANDS_SQL": _model_sql(B.CONTOUR_BANDS_TAIL),
+        "MODEL_SKILL_MAP_SQL": _model_sql(MODEL_SKILL_MAP_TAIL),
     }
 
 
@@ -210,3 +254,4 @@ MODEL_REGIME_ERROR_MAP_SQL = _SQL["MODEL_REGIME_ERROR_MAP_SQL"]
 MODEL_REGIME_MAPE_SQL = _SQL["MODEL_REGIME_MAPE_SQL"]
 MODEL_ERROR_RASTERS_SQL = _SQL["MODEL_ERROR_RASTERS_SQL"]
 MODEL_CONTOUR_BANDS_SQL = _SQL["MODEL_CONTOUR_BANDS_SQL"]
+MODEL_SKILL_MAP_SQL = _SQL["MODEL_SKILL_MAP_SQL"]

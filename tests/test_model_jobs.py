@@ -17,6 +17,7 @@ CASES = [
     (MD.model_regime_mape_job, MD.MODEL_REGIME_MAPE_SQL),
     (MD.model_error_rasters_job, MD.MODEL_ERROR_RASTERS_SQL),
     (MD.model_contour_bands_job, MD.MODEL_CONTOUR_BANDS_SQL),
+    (MD.model_skill_map_job, MD.MODEL_SKILL_MAP_SQL),
 ]
 
 
