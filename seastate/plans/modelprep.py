@@ -15,6 +15,7 @@ from seastate.operators.scaling import assemble_inputs, fit_scaler, fit_scalers_
 from seastate.plans import sqlparts as sq
 from seastate.plans.baseline import DEFAULT_RUN, features
 from seastate.schema import CELL, CLIMATOLOGY_COLUMNS, FULL_COLUMNS, profile_columns
+from seastate.session import checkpoint_root
 from seastate.sources.tables import RunSettings, read_run_settings, run_settings
 
 VALIDATION_ORDER = ["longitude", "latitude", "Time"]
@@ -102,8 +103,14 @@ def thresholds(spark: SparkSession, train: DataFrame, runs: Sequence[RunSettings
             fallback.append(r)
     if fallback:
         if exact:
-            q = exact_quantiles(train.select("run_id", "Wave_age"), "Wave_age",
-                                {(r.run_id,): [0.35, 0.65] for r in fallback}, by=["run_id"])
+            # Exact quantiles take several aggregate rounds; each would re-read and
+            # re-de-duplicate the observations, so the fallback runs' wave ages
+            # (two narrow columns) are written once and the rounds read those.
+            ids = [r.run_id for r in fallback]
+            checkpoint_root(spark)
+            vals = train.where(F.col("run_id").isin(ids) & F.col("Wave_age").isNotNull()).select(
+                "run_id", "Wave_age").checkpoint(eager=True)
+            q = exact_quantiles(vals, "Wave_age", {(r.run_id,): [0.35, 0.65] for r in fallback}, by=["run_id"])
             for r in fallback:
                 a, b = q[(r.run_id,)]
                 out.append((r.run_id, a, b, True))
