@@ -48,6 +48,18 @@ def point_features_job(spark: SparkSession, root: str) -> DataFrame:
     return normalize_coordinates(rows, coordinate_bounds(series)).select("point_id", *FULL_COLUMNS)
 
 
+def point_features_by_name_job(spark: SparkSession, root: str) -> DataFrame:
+    """Point features labelled with the site name, for points that carry a non-blank name.
+
+    The join is on ``point_id``; the points table is as large as the request
+    list, so adaptive execution broadcasts it when small and shuffles otherwise.
+    """
+    names = read_query_points(spark, root).where(
+        F.col("name").isNotNull() & (F.trim(F.col("name")) != F.lit(""))
+    ).select("point_id", "name")
+    return point_features_job(spark, root).join(names, "point_id").select("point_id", "name", *FULL_COLUMNS)
+
+
 def write_frames(frames: DataFrame, path: str) -> None:
     """Replace the whole frames output folder with ``frames``."""
     frames.write.mode("overwrite").parquet(path)
@@ -154,3 +166,10 @@ POINT_FEATURES_SQL = sq.with_ctes(
         'f0 AS (SELECT time AS "Time",', 'f0 AS (SELECT point_id, time AS "Time",').replace(
         '  SELECT "Time", latitude, longitude, "Hs",', '  SELECT point_id, "Time", latitude, longitude, "Hs",'),
 ) + f"SELECT point_id, {sq.FULL_SELECT} FROM features"
+
+# Point features of named sites, labelled with the name.
+POINT_FEATURES_BY_NAME_SQL = (
+    "SELECT f.point_id, q.name, f.* EXCLUDE (point_id) FROM (" + POINT_FEATURES_SQL + ") f "
+    "JOIN query_points q ON CAST(q.point_id AS BIGINT) = f.point_id "
+    "WHERE q.name IS NOT NULL AND trim(q.name) <> ''"
+)

@@ -15,6 +15,7 @@ CASES = [
     (C.load_and_split_csv_job, C.LOAD_AND_SPLIT_CSV_SQL),
     (C.csv_cell_climatology_job, C.CSV_CELL_CLIMATOLOGY_SQL),
     (C.export_feature_csv_job, C.EXPORT_FEATURE_CSV_SQL),
+    (C.export_core_feature_csv_job, C.EXPORT_CORE_FEATURE_CSV_SQL),
 ]
 
 

@@ -18,6 +18,7 @@ CASES = [
     (P.extract_point_series_job, P.EXTRACT_POINT_SERIES_SQL),
     (P.export_time_frames_job, P.EXPORT_TIME_FRAMES_SQL),
     (P.point_features_job, P.POINT_FEATURES_SQL),
+    (P.point_features_by_name_job, P.POINT_FEATURES_BY_NAME_SQL),
 ]
 
 
@@ -118,3 +119,20 @@ def test_bucketed_nearest_matches_broadcast(spark):
         return min(axis, key=lambda a: (abs(a - x), -a))
 
     assert got == {i: brute(x) for i, x in pts}
+
+
+def test_point_features_by_name_keeps_named_sites_only(spark, sf0001, tmp_path):
+    # Made-up request list for the test: one named site, one blank name, one without a name.
+    root = str(tmp_path)
+    spark.read.parquet(f"{sf0001}/sea_obs.parquet").write.parquet(f"{root}/sea_obs.parquet")
+    cell = spark.read.parquet(f"{sf0001}/sea_obs.parquet").select("latitude", "longitude").first()
+    pts = [(1, float(cell.latitude), float(cell.longitude), "north buoy"),
+           (2, float(cell.latitude), float(cell.longitude), "  "),
+           (3, float(cell.latitude), float(cell.longitude), None)]
+    spark.createDataFrame(pts, "point_id long, latitude double, longitude double, name string").write.parquet(
+        f"{root}/query_points.parquet")
+    got = P.point_features_by_name_job(spark, root)
+    every = P.point_features_job(spark, root)
+    assert {r.point_id for r in got.select("point_id").distinct().collect()} == {1}
+    assert got.count() == every.where("point_id = 1").count() > 0
+    assert {r.name for r in got.select("name").distinct().collect()} == {"north buoy"}
