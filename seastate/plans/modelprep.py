@@ -11,7 +11,9 @@ from seastate.operators.climatology import with_climatology
 from seastate.operators.cleaning import TEST, TRAIN, temporal_split
 from seastate.operators.runs import complete_for_run, per_run, run_split_rows
 from seastate.operators.sampling import exact_quantiles, ordered_cut, seeded_top_k
-from seastate.operators.scaling import assemble_inputs, fit_scaler, fit_scalers_per_run, scaler_stats
+from seastate.operators.scaling import (
+    assemble_inputs, complete_flag, fit_scaler, fit_scalers_per_run, scaler_stats,
+)
 from seastate.plans import sqlparts as sq
 from seastate.plans.baseline import DEFAULT_RUN, features
 from seastate.schema import CELL, CLIMATOLOGY_COLUMNS, FULL_COLUMNS, profile_columns
@@ -78,8 +80,18 @@ def assemble_model_inputs_job(spark: SparkSession, root: str, run_id: int = DEFA
 
 
 def validation_split_job(spark: SparkSession, root: str, run_id: int = DEFAULT_RUN) -> DataFrame:
+    """Fit or validate role of each complete training row.
+
+    Roles depend only on row order and completeness, so no scaler is fitted
+    (that would be a full pass for numbers the cut never uses), and only the
+    order and key columns reach the cut's checkpoint.
+    """
     s = run_settings(spark, root, run_id)
-    return with_validation_roles(model_inputs(spark, root, s), s).select("Time", *CELL, "role")
+    check_run_features(s, "full")
+    rows = run_rows(spark, root, s).select(
+        "Time", *CELL, "split", complete_flag([*s.features, s.target]).alias("complete")
+    )
+    return with_validation_roles(rows, s).select("Time", *CELL, "role")
 
 
 def _threshold_counts(train: DataFrame, runs: Sequence[RunSettings]) -> dict[int, tuple[int, int]]:
