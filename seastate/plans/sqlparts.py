@@ -1,4 +1,4 @@
-"""Shared DuckDB SQL building blocks for the reference queries.
+"""Shared DuckDB SQL building blocks for the SQL statements that tests compare the jobs with.
 
 They restate the formulas of the feature table, cleaning and climatology
 in plain SQL over views named like the tables, so tests can compare the
