@@ -2,8 +2,9 @@
 
 One grouped aggregate over the kept rows yields per-cell sums and counts;
 the global training mean is folded from those per-cell partials (a second,
-tiny aggregate over the reused shuffle), so the observations are scanned once. ``by`` adds leading
-group keys (such as ``run_id``) so one pass serves several runs. Joins back
+tiny aggregate over the reused shuffle), so the observations are scanned
+once. ``by`` adds leading group keys (such as ``run_id``) so one pass serves
+several runs. Joins back
 to rows go through adaptive execution: it broadcasts the per-cell table when
 its runtime size allows and splits the hot cell's partition otherwise.
 """
