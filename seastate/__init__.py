@@ -7,4 +7,11 @@ regressor across a cluster, and reports attributions and errors by grid cell
 and sea regime as tables.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Functions that run in executor tasks travel with their code, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -21,7 +21,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from seastate.session import ship_package
 
 # Most floats of activations one sub-batch may hold inside a task.
 ACTIVATION_BUDGET = 4_000_000
@@ -163,7 +162,6 @@ def _stack(s: pd.Series) -> np.ndarray:
 
 def predict_column(spark: SparkSession, net: Network, x: Column | str) -> Column:
     """``y_pred`` of each row's input array; the weights are broadcast once per executor."""
-    ship_package(spark)
     bc = spark.sparkContext.broadcast(net)
 
     @F.pandas_udf(T.DoubleType())
@@ -177,7 +175,6 @@ def predict_column(spark: SparkSession, net: Network, x: Column | str) -> Column
 
 def attribution_column(spark: SparkSession, net: Network, x: Column | str, steps: int = 50) -> Column:
     """Array of integrated-gradient attributions per feature of each row's input array."""
-    ship_package(spark)
     bc = spark.sparkContext.broadcast(net)
 
     @F.pandas_udf(T.ArrayType(T.DoubleType()))

@@ -7,6 +7,7 @@ keeping long lineages or machine-local files.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -35,8 +36,8 @@ def build_session(master: str = "local[*]", app: str = "seastate", **conf: str)
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by the session.
 
-    Raises if the session names none: on a cluster this must be a shared
-    file system, so the library never invents a local one.
+    A local session that names none gets a temporary folder. On a cluster
+    the folder must be on a shared file system, so there it has to be set.
     """
     d = spark.sparkContext.getCheckpointDir()
     if not d:
@@ -44,6 +45,9 @@ def checkpoint_root(spark: SparkSession) -> str:
         if d:
             spark.sparkContext.setCheckpointDir(d)
             d = spark.sparkContext.getCheckpointDir()
+    if not d and spark.sparkContext.master.startswith("local["):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="seastate-"))
+        d = spark.sparkContext.getCheckpointDir()
     if not d:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; set it to a folder all executors share"
@@ -54,37 +58,3 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the shared checkpoint folder for one run of a job."""
     return f"{checkpoint_root(spark)}/seastate/{name}-{uuid.uuid4().hex[:12]}"
-
-
-_SHIPPED: set[int] = set()
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Make ``seastate`` importable by Python workers of this session.
-
-    Jobs that run Python on executors (network, decoders, training shards)
-    call this first. If the package directory is a plain folder, it is
-    zipped once into the shared checkpoint folder and added with
-    ``addPyFile``; a package installed on the executors needs nothing.
-    """
-    import os
-    import zipfile
-
-    sc = spark.sparkContext
-    key = id(sc._jsc)
-    if key in _SHIPPED:
-        return
-    pkg = os.path.dirname(os.path.abspath(__file__))
-    root = checkpoint_root(spark)
-    local = root[len("file:"):] if root.startswith("file:") else (root if root.startswith("/") else None)
-    if local is not None and os.path.isdir(pkg):
-        os.makedirs(f"{local}/seastate", exist_ok=True)
-        target = f"{local}/seastate/pkg-{uuid.uuid4().hex[:12]}.zip"
-        with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as z:
-            for d, _, files in os.walk(pkg):
-                for f in files:
-                    if f.endswith(".py"):
-                        full = os.path.join(d, f)
-                        z.write(full, os.path.relpath(full, os.path.dirname(pkg)))
-        sc.addPyFile(target)
-    _SHIPPED.add(key)

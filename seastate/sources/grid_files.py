@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from seastate.schema import RAW_VALUE_COLUMNS
-from seastate.session import ship_package
 
 
 def slab_schema(variables: Sequence[str] = tuple(RAW_VALUE_COLUMNS)) -> T.StructType:
@@ -106,7 +105,6 @@ def ingest_grid_files(spark: SparkSession, folder: str, pattern: str = "*.nc", d
     into ranges of ``steps_per_task`` time steps, and the ranges (not whole
     files) are spread over tasks, so one long file does not become one task.
     """
-    ship_package(spark)
     count, dec = DECODERS[decoder]
     vs = list(variables)
     schema = slab_schema(vs)
@@ -149,7 +147,6 @@ def slab_to_npz_arrays(pdf: pd.DataFrame, variables: Sequence[str]) -> dict:
 
 def write_npz_files(slabs: DataFrame, folder: str, variables: Sequence[str] = tuple(RAW_VALUE_COLUMNS)) -> DataFrame:
     """Write one ``.npz`` archive per source file (one task per file); returns (file, steps) written."""
-    ship_package(slabs.sparkSession)
     vs = list(variables)
 
     def write(pdf: pd.DataFrame) -> pd.DataFrame:
