@@ -8,6 +8,7 @@ only texts that it lacks are encoded, each distinct text once, and their counts
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 from collections.abc import Iterator
 
@@ -19,52 +20,46 @@ from seastate.session import work_path
 
 CACHE_SCHEMA = "content binary, tokenizer string, n_tokens bigint"
 #: Distinct words whose counts a task remembers before it starts afresh.
-WORD_MEMORY = 300_000
-#: How byte-level BPE splits a text before merging; merges never cross these pieces.
-PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
+WORD_MEMORY = 500_000
 
 
 def token_counter(definition: str):
     """A function from a list of texts to their token counts, without added special tokens.
 
-    ``definition`` is the content of a ``tokenizers`` JSON file. With a plain byte-level BPE, the
-    pieces of a text are counted one by one and remembered, since natural text repeats them; other
-    kinds are encoded whole. Special tokens written in a text count as one token, as is the
-    library's default.
+    ``definition`` is the content of a ``tokenizers`` JSON file. Special tokens written in a text
+    count as one token, as is the library's default.
+
+    A plain byte-level BPE never merges across a space that a word follows. Its texts are cut there,
+    and each distinct word is encoded once and remembered. Texts in which other white space follows
+    a space, and those of other kinds of tokenizers, are encoded whole.
     """
     import json
 
-    import regex
     from tokenizers import Tokenizer
 
     model = Tokenizer.from_str(definition)
     kind = json.loads(definition)
     before = kind.get("pre_tokenizer") or {}
-    plain = (
+    by_word = (
         kind["model"]["type"] == "BPE" and not kind.get("normalizer") and before.get("type") == "ByteLevel"
         and before.get("use_regex", True) and not before.get("add_prefix_space")
-        and not any(t["single_word"] or t["lstrip"] or t["rstrip"] for t in kind["added_tokens"])
+        and not any(t["single_word"] or t["lstrip"] or t["rstrip"] or " " in t["content"] for t in kind["added_tokens"])
     )
     encode = lambda texts: [len(e) for e in model.encode_batch_fast(texts, add_special_tokens=False)]
-    if not plain:
+    if not by_word:
         return encode
-    special = [regex.escape(t["content"]) for t in kind["added_tokens"]]
-    marks = regex.compile("|".join(sorted(special, key=len, reverse=True))) if special else None
-    pieces = regex.compile(PIECES).findall
-    known: dict[str, int] = {}
+    known: dict[str, float] = {}
 
     def count(text: str) -> int:
-        parts = marks.split(text) if marks else [text]
-        total = len(parts) - 1
-        for part in parts:
-            found = pieces(part)
-            if new := [p for p in set(found) if p not in known]:
-                if len(known) > WORD_MEMORY:
-                    known.clear()
-                    new = list(set(found))
-                known.update(zip(new, encode(new), strict=True))
-            total += sum(map(known.__getitem__, found))
-        return total
+        first, *rest = text.split(" ")
+        if new := [w for w in set(rest) if w not in known]:
+            if len(known) > WORD_MEMORY:
+                known.clear()
+                new = list(set(rest))
+            counts = encode([f" {w}" for w in new])
+            known.update((w, n if w and not w[0].isspace() else math.nan) for w, n in zip(new, counts))
+        total = sum(map(known.__getitem__, rest))
+        return encode([text])[0] if math.isnan(total) else total + encode([first])[0]
 
     return lambda texts: [count(t) for t in texts]
 
