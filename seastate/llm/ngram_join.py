@@ -102,8 +102,8 @@ def _batch(rows: np.ndarray, names: list[str]) -> pa.RecordBatch:
 
 
 def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of rows (shingle, node, n) in order, those whose shingle has several nodes, each once."""
-    held, linked, names = np.zeros((3, 0), np.int64), False, ["shingle", "node", "n"]
+    """Of rows (shingle, node, n, place) in order, those whose shingle has several nodes, each once."""
+    held, linked, names = np.zeros((4, 0), np.int64), False, ["shingle", "node", "n", "place"]
     for b in batches:
         rows = np.hstack([held, _arrays(b)])
         if not rows.shape[1]:
@@ -120,11 +120,11 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _with_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of rows (shingle, node, n, label) in list order, each node with the first LEADERS of its list.
+    """Of rows (shingle, node, n, label, place) in list order, each node with the first LEADERS of its list.
 
     Pairs with the same label are connected already and left out.
     """
-    first = np.zeros((4, 0), np.int64)
+    first = np.zeros((5, 0), np.int64)
     for b in batches:
         rows = np.hstack([first, _arrays(b)])
         if not rows.shape[1]:
@@ -158,25 +158,34 @@ def _candidates(pairs: DataFrame, percent: int) -> DataFrame:
     return counted.where(_can_reach(percent)).select("a", "b")
 
 
-def _every_pair(lists: DataFrame) -> DataFrame:
-    """All pairs of documents that share a list and aren't connected yet.
+def _every_pair(lists: DataFrame, percent: int) -> DataFrame:
+    """All pairs of documents that may be similar and aren't connected yet.
 
-    The labels in a list are paired first, so connected documents never meet in the join.
+    Of the shingles that two similar documents share, the rarest has at most as many before it in
+    either document as that document may have for itself. The labels in a list are paired first, so
+    connected documents never meet in the join.
     """
-    labels = lists.select("shingle", "label").distinct()
-    pairs = labels.withColumnRenamed("label", "x").join(labels.withColumnRenamed("label", "y"), "shingle").where("x < y")
-    side = lambda label, node, n: lists.select("shingle", F.col("label").alias(label), F.col("node").alias(node), F.col("n").alias(n))
-    both = pairs.join(side("x", "a", "n_a"), ["shingle", "x"]).join(side("y", "b", "n_b"), ["shingle", "y"])
-    low = F.col("a") < F.col("b")
-    return both.select(*[F.when(low, F.col(i)).otherwise(F.col(j)).alias(i) for i, j in (("a", "b"), ("n_a", "n_b"), ("b", "a"), ("n_b", "n_a"))])
+    own = lambda n, both: F.col(n) - F.ceil(both * percent / (100.0 + percent) - 1e-6)
+    useful = lists.where(F.col("place") <= own("n", F.col("n") * (1 + percent / 100.0)))
+    labels = useful.select("shingle", "label").distinct()
+    pairs = labels.toDF("shingle", "x").join(labels.toDF("shingle", "y"), "shingle").where("x < y")
+    side = lambda label, x: useful.select("shingle", *[F.col(c).alias(a) for c, a in (
+        ("label", label), ("node", x), ("n", f"n_{x}"), ("place", f"place_{x}"))])
+    both = F.col("n_a") + F.col("n_b")
+    return pairs.join(side("x", "a"), ["shingle", "x"]).join(side("y", "b"), ["shingle", "y"]).where(
+        (F.col("place_a") <= own("n_a", both)) & (F.col("place_b") <= own("n_b", both))
+        & (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
+    ).select("a", "b").distinct()
 
 
 def _nearby_labels(links: DataFrame) -> DataFrame:
-    """``node`` and ``label``, the smallest node within two steps or so; nodes with one label are connected."""
-    both = links.union(links.select("b", "a")).toDF("node", "other")
+    """``node`` and ``label``, the smallest node within some steps; nodes with one label are connected."""
+    both = links.union(links.select("b", "a")).toDF("node", "other").distinct()
     near = both.groupBy("node").agg(F.least("node", F.min("other")).alias("label"))
-    further = near.select(F.col("node").alias("label"), F.col("label").alias("next"))
-    return near.join(further, "label").select("node", F.least("label", "next").alias("label"))
+    of_other = near.toDF("other", "next")
+    wider = both.join(of_other, "other").groupBy("node").agg(F.min("next").alias("label"))
+    further = wider.toDF("label", "next")
+    return wider.join(further, "label").select("node", F.least("label", "next").alias("label"))
 
 
 def _probed(spark: SparkSession, docs: DataFrame, nodes: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
@@ -217,23 +226,24 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, percent: int = PERCENT
     docs = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
     rows = written(spark, with_short_lists(docs, list_lengths(docs), percent), "join-rows")
     nodes = rows.where("n > 0").groupBy("node").agg(F.min("row").alias("row"), F.min("doc_id").alias("first"))
-    postings = rows.where(F.col("short").isNotNull()).select(F.explode("short").alias("shingle"), "node", "n")
+    postings = rows.where(F.col("short").isNotNull()).select("node", "n", F.posexplode("short").alias("place", "shingle")).select(
+        "shingle", "node", "n", F.col("place").cast("long"))
     lists = written(
         spark, postings.repartition("shingle").sortWithinPartitions("shingle", "node")
-        .mapInArrow(_shared, "shingle bigint, node bigint, n bigint"), "join-lists")
+        .mapInArrow(_shared, "shingle bigint, node bigint, n bigint, place bigint"), "join-lists")
     links = spark.createDataFrame([], "a bigint, b bigint")
     for turn in range(ROUNDS + 1):
         known = lists.join(_nearby_labels(links), "node", "left").select(
-            "shingle", "node", "n", F.coalesce("label", "node").alias("label"))
+            "shingle", "node", "n", F.coalesce("label", "node").alias("label"), "place")
         several = known.groupBy("shingle").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
         known = written(spark, known.join(several.select("shingle"), "shingle"), "join-open")
         if turn < ROUNDS:
-            pairs = (
+            candidates = _candidates(
                 known.repartition("shingle").sortWithinPartitions("shingle", F.xxhash64(F.lit(turn), "node"))
-                .mapInArrow(_with_leaders, "a bigint, n_a bigint, b bigint, n_b bigint"))
+                .mapInArrow(_with_leaders, "a bigint, n_a bigint, b bigint, n_b bigint"), percent)
         else:
-            pairs = _every_pair(known)
-        candidates = written(spark, _candidates(pairs, percent), "join-pairs")
+            candidates = _every_pair(known, percent)
+        candidates = written(spark, candidates, "join-pairs")
         links = links.union(written(spark, _probed(spark, docs, nodes, candidates, percent), "join-links"))
     labels = components(spark, links)
     least = (
