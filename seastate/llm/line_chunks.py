@@ -17,11 +17,14 @@ MEAN_LINES = 3
 
 
 def _chunks(hashes: Column, rolling: int, mean: int) -> Column:
-    """An array of (start, lines, print) for the chunks of a document, from its lines' hashes."""
+    """An array of (start, lines, print) for the chunks of a document, from its lines' hashes.
+
+    Of places in a row that suit the rolling hash only the first ends a chunk, so single lines occur
+    at the ends of a document alone.
+    """
     n = F.size(hashes)
-    ends = F.filter(
-        F.sequence(F.lit(1), n),
-        lambda i: (i == n) | (F.pmod(F.xxhash64(F.slice(hashes, F.greatest(i - rolling + 1, F.lit(1)), F.lit(rolling))), F.lit(mean)) == 0))
+    suits = lambda i: F.pmod(F.xxhash64(F.slice(hashes, F.greatest(i - rolling + 1, F.lit(1)), F.lit(rolling))), F.lit(mean)) == 0
+    ends = F.filter(F.sequence(F.lit(1), n), lambda i: (i == n) | suits(i) & ((i == 1) | ~suits(i - 1)))
     starts = F.concat(F.array(F.lit(0)), ends)
     return F.zip_with(starts, ends, lambda a, b: F.struct(
         a.alias("start"), (b - a).alias("lines"), F.xxhash64(F.slice(hashes, a + 1, b - a)).alias("print")))

@@ -10,6 +10,7 @@ inferred by loopy message passing. Spans from the patterns are fixed and always
 
 from __future__ import annotations
 
+import random
 import re
 
 import numpy as np
@@ -21,7 +22,7 @@ from seastate.llm.columns import add_columns
 
 KINDS = ("email", "ip", "card", "phone")
 #: A candidate becomes a span when one label but "other" has this probability.
-CONFIDENT = 0.9
+CONFIDENT = 0.8
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -125,10 +126,11 @@ def _factor_sums(x, labels, pairs, weights):
     return scores
 
 
-def train(examples: tuple[str, ...], rounds: int = 400, rate: float = 0.3, decay: float = 0.002) -> list[np.ndarray]:
+def train(examples: tuple[str, ...], rounds: int = 250, rate: float = 0.3, decay: float = 0.0002) -> list[np.ndarray]:
     """Potentials learned by pseudo-likelihood from texts with marks like [phone:555 010 2233]."""
-    table = []
-    for marked in examples:
+    table, draw = [], random.Random(6)
+    texts = [*examples, *(" ".join(draw.sample(examples, 3)) for _ in range(60))]  # neighbours by chance teach nothing
+    for marked in texts:
         text, labels, spans = "", [], []
         for plain, kind, item in re.findall(r"([^\[]*)(?:\[(\w+):([^\]]*)\])?", marked):
             text += plain
@@ -205,6 +207,8 @@ EXAMPLES = (
     "Mail [email:bo (at) example (dot) org] for the keys.", "Contact [email:team(at)example.net] or +1 555 010 3344.",
     "Card 4111 1111 1111 1111 was charged, the receipt says [card:1111 1111 1111] again.",
     "The server 192.0.2.17 answered; reference 4952935900253059 and 9807915762804497 are batch numbers.",
+    "Ann has +1 (555) 010-4455. Lot 7731 9920 4. In the office it is [phone:555.010.4455] or [phone:(555) 010 4455], lot 7731 9920 4.",
+    "Numbers 2390409500648961 and +1 555 010 6677 and 7663683147833397.", "Batch 5500112233445567. Then [phone:555 010 6688] for +1 555 010 6688.",
     "ISBN 978-3-16-148410-5 and 0 306 40615 7 are books.", "Serial 1234567890 and 2345678901.", "Total 1 250 000 units in 2 400 100 boxes.",
     "On 2021-03-04 10 samples and 20220405 more.", "Population 12.345.678 and 9.876.543 by census.", "+1 555 010 5566 is ours. Invoice 200100300400.",
     "Reach me at +44 555 010 7711. [phone:555 010 7711] works at night. Part no 7788 99 1122.", "4000000000000003 isn't a card, nor is 1234 5678 9012 3456.",
