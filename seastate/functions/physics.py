@@ -100,8 +100,8 @@ def relative_error(truth: Column | str, pred: Column | str, eps: float = ERROR_E
 
 
 def frame_label(ts: Column | str) -> Column:
-    """Frame name of a time step: ``variable_yyyy-MM-dd_HH:mm:ss``."""
-    return F.concat(F.lit("variable_"), F.date_format(_c(ts), "yyyy-MM-dd_HH:mm:ss"))
+    """Frame name of a time step: ``variable_yyyy-MM-dd_HH:mm:ss``, whatever the session's time zone."""
+    return F.concat(F.lit("variable_"), F.translate(F.substring(_c(ts).cast("timestamp_ntz").cast("string"), 1, 19), " ", "_"))
 
 
 def wind_direction(u: Column | str, v: Column | str, speed: Column | str) -> tuple[Column, Column]:

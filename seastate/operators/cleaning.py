@@ -18,8 +18,11 @@ TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 
 
 def midnight(d: dt.date) -> Column:
-    """A date read as midnight, as a zone-less timestamp literal."""
-    return F.lit(dt.datetime(d.year, d.month, d.day)).cast("timestamp_ntz")
+    """A date read as midnight, as a zone-less timestamp literal.
+
+    A Python datetime would be converted by the local time zone on its way; text is not.
+    """
+    return F.lit(f"{d.isoformat()[:10]} 00:00:00").cast("timestamp_ntz")
 
 
 def calm_wind_filter(df: DataFrame, min_speed: float = 1.0) -> DataFrame:
@@ -27,9 +30,14 @@ def calm_wind_filter(df: DataFrame, min_speed: float = 1.0) -> DataFrame:
     return df.where(F.col("u10_mod") >= F.lit(float(min_speed)))
 
 
+def stripped(text: Column) -> Column:
+    """Text without white space around it."""
+    return F.btrim(text, F.lit(" \t\n\x0b\f\r"))
+
+
 def parse_time(col: Column | str) -> Column:
     """Parse 'YYYY-MM-DD HH:MM:SS' text to a zone-less timestamp; NULL when empty, junk or impossible."""
-    c = F.trim(F.col(col) if isinstance(col, str) else col)
+    c = stripped(F.col(col) if isinstance(col, str) else col)
     return F.when(c.rlike(TIME_PATTERN), c.try_cast("timestamp_ntz"))
 
 

@@ -18,6 +18,7 @@ from seastate.operators.cleaning import held_out, split_audit, temporal_split
 from seastate.operators.features import derive_row_features, prepare_features
 from seastate.plans import sqlparts as sq
 from seastate.schema import CELL, RAW_COLUMNS
+from seastate.session import write_table
 from seastate.sources.tables import (
     RunSettings,
     read_run_settings,
@@ -73,13 +74,13 @@ def baseline_scored(spark: SparkSession, root: str, run_id: int = DEFAULT_RUN) -
 # ---- jobs -----------------------------------------------------------------
 
 def prepare_features_job(spark: SparkSession, root: str) -> DataFrame:
-    """The 38-column full feature table of the raw long grid."""
-    return features(spark, root, "full")
+    """Write the 38-column full feature table of the raw long grid for later jobs, and read it back."""
+    return write_table(spark, features(spark, root, "full"), "features")
 
 
 def prepare_core_features_job(spark: SparkSession, root: str) -> DataFrame:
-    """The 19-column core feature table."""
-    return features(spark, root, "core")
+    """Write the 19-column core feature table for later jobs, and read it back."""
+    return write_table(spark, features(spark, root, "core"), "core-features")
 
 
 def temporal_split_job(spark: SparkSession, root: str, run_id: int = DEFAULT_RUN) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -55,6 +55,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     return d.rstrip("/")
 
 
+def write_table(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as a table in a fresh work folder, and read back from there."""
+    path = work_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def work_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the shared checkpoint folder for one run of a job."""
     return f"{checkpoint_root(spark)}/seastate/{name}-{uuid.uuid4().hex[:12]}"

@@ -399,11 +399,11 @@ def stream_time_frames(spark: SparkSession, folder: str, state: str, limit: int
         times = S.latest_snapshot(spark, state, "times", TIMES_SCHEMA, before=bid + 1)
         touched = times.join(new.select("time").distinct(), "time", "left_semi").unionByName(
             times.join(old, "time", "left_anti")).distinct()
-        ts = [r.time for r in touched.collect()]
-        if not ts:
+        if touched.isEmpty():
             return
-        rows = _stored_rows(spark, state, bid).where(F.col("time").isin(ts))
-        frames = G.time_frames(rows, "swh", limit, levels).withColumn("fk", F.date_format("time", "yyyyMMddHHmmss"))
+        rows = _stored_rows(spark, state, bid).join(F.broadcast(touched), "time", "left_semi")  # at most limit times
+        frames = G.time_frames(rows, "swh", limit, levels).withColumn(
+            "fk", F.regexp_replace(F.substring(F.col("time").cast("string"), 1, 19), "[^0-9]", ""))
         (frames.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("fk").parquet(f"{state}/frames"))
 
