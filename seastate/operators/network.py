@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from seastate.session import shared_value
 
 # Most floats of activations one sub-batch may hold inside a task.
 ACTIVATION_BUDGET = 4_000_000
@@ -162,11 +163,11 @@ def _stack(s: pd.Series) -> np.ndarray:
 
 def predict_column(spark: SparkSession, net: Network, x: Column | str) -> Column:
     """``y_pred`` of each row's input array; the weights are broadcast once per executor."""
-    bc = spark.sparkContext.broadcast(net)
+    shared = shared_value(spark, net)
 
     @F.pandas_udf(T.DoubleType())
     def _predict(xs: pd.Series) -> pd.Series:
-        m = bc.value
+        m = shared()
         arr = _stack(xs)
         return pd.Series(predict_array(m, arr) if len(arr) else np.zeros(0))
 
@@ -175,11 +176,11 @@ def predict_column(spark: SparkSession, net: Network, x: Column | str) -> Column
 
 def attribution_column(spark: SparkSession, net: Network, x: Column | str, steps: int = 50) -> Column:
     """Array of integrated-gradient attributions per feature of each row's input array."""
-    bc = spark.sparkContext.broadcast(net)
+    shared = shared_value(spark, net)
 
     @F.pandas_udf(T.ArrayType(T.DoubleType()))
     def _ig(xs: pd.Series) -> pd.Series:
-        m = bc.value
+        m = shared()
         arr = _stack(xs)
         if not len(arr):
             return pd.Series([], dtype=object)

@@ -7,9 +7,13 @@ keeping long lineages or machine-local files.
 
 from __future__ import annotations
 
+import pickle
 import tempfile
 import uuid
+from collections.abc import Callable
+from typing import Any
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF = {
@@ -62,6 +66,12 @@ def write_table(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def shared_value(spark: SparkSession, value: Any) -> Callable[[], Any]:
+    """A function that gives tasks ``value``, which travels once to each executor with its classes' code."""
+    packed = spark.sparkContext.broadcast(cloudpickle.dumps(value))
+    return lambda: pickle.loads(packed.value)
+
+
 def work_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the shared checkpoint folder for one run of a job."""
     return f"{checkpoint_root(spark)}/seastate/{name}-{uuid.uuid4().hex[:12]}"
