@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField
 
@@ -162,20 +162,27 @@ def _every_pair(lists: DataFrame, percent: int) -> DataFrame:
     """All pairs of documents that may be similar and aren't connected yet.
 
     Of the shingles that two similar documents share, the rarest has at most as many before it in
-    either document as that document may have for itself. The labels in a list are paired first, so
-    connected documents never meet in the join.
+    either document as that document may have for itself. This leaves ``room`` for a partner: percent
+    times its size at most. A list needs no pair whose documents also share the list before it, as
+    those with a common passage do.
+
+    The members of a list with the same label and list before are first paired as one group, so
+    connected documents never meet in the join; then the smaller group's members are looked up.
     """
-    own = lambda n, both: F.col(n) - F.ceil(both * percent / (100.0 + percent) - 1e-6)
-    useful = lists.where(F.col("place") <= own("n", F.col("n") * (1 + percent / 100.0)))
-    labels = useful.select("shingle", "label").distinct()
-    pairs = labels.toDF("shingle", "x").join(labels.toDF("shingle", "y"), "shingle").where("x < y")
-    side = lambda label, x: useful.select("shingle", *[F.col(c).alias(a) for c, a in (
-        ("label", label), ("node", x), ("n", f"n_{x}"), ("place", f"place_{x}"))])
-    both = F.col("n_a") + F.col("n_b")
-    return pairs.join(side("x", "a"), ["shingle", "x"]).join(side("y", "b"), ["shingle", "y"]).where(
-        (F.col("place_a") <= own("n_a", both)) & (F.col("place_b") <= own("n_b", both))
-        & (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
-    ).select("a", "b").distinct()
+    room = F.lit(100) * F.col("n") - F.lit(100 + percent) * F.col("place")
+    useful = lists.withColumn("room", room).where(F.lit(percent * percent) * F.col("n") <= 100 * F.col("room")).withColumn(
+        "before", F.coalesce(F.lag("shingle").over(Window.partitionBy("node").orderBy("place")), F.lit(0)))
+    group = ["shingle", "label", "before"]
+    groups = useful.groupBy(*group).agg(F.count("*").alias("members"), F.min("n").alias("n"), F.max("room").alias("room"))
+    side = lambda rows, x: rows.select("shingle", *[F.col(c).alias(f"{c}_{x}") for c in rows.columns if c != "shingle"])
+    fit = lambda x, y: (percent * F.col(f"n_{y}") <= F.col(f"room_{x}")) & (percent * F.col(f"n_{x}") <= F.col(f"room_{y}"))
+    pairs = side(groups, "x").join(side(groups, "y"), "shingle").where(
+        "label_x != label_y AND (before_x != before_y OR before_x = 0) AND (members_x, label_x) < (members_y, label_y)"
+    ).where(fit("x", "y"))
+    nodes = useful.select(*group, "node", "n", "room")
+    some = pairs.drop("n_x", "room_x").join(side(nodes, "x"), ["shingle", "label_x", "before_x"]).where(fit("x", "y"))
+    both = some.drop("n_y", "room_y").join(side(nodes, "y"), ["shingle", "label_y", "before_y"]).where(fit("x", "y"))
+    return both.select(F.least("node_x", "node_y").alias("a"), F.greatest("node_x", "node_y").alias("b")).distinct()
 
 
 def _nearby_labels(links: DataFrame) -> DataFrame:
