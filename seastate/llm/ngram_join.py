@@ -32,7 +32,9 @@ LEADERS, ROUNDS = 16, 2
 
 
 def _sets(texts: list[bytes], prints: Fingerprints) -> Iterator[np.ndarray]:
-    return (np.unique(prints(t.lower().split())) for t in texts)
+    for t in texts:
+        s = np.sort(prints(t.lower().split()))  # much faster than np.unique
+        yield s[np.append(s[1:] != s[:-1], True)[: len(s)]]
 
 
 def _slots(shingles: np.ndarray) -> np.ndarray:
@@ -44,12 +46,12 @@ def _node(shingles: np.ndarray) -> int:
     return int(np.add.reduce(mixed(shingles, 1)).astype(np.int64)) if len(shingles) else 0
 
 
-def list_lengths(docs: DataFrame) -> np.ndarray:
-    """How many documents hold the shingles of each counter, over the whole corpus."""
+def list_ranks(docs: DataFrame) -> np.ndarray:
+    """The place of each counter among all, from those whose shingles occur least in the whole corpus."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         prints, counts = Fingerprints(), np.zeros(1 << COUNTER_BITS, np.int64)
         for b in batches:
-            slots = [_slots(s) for s in _sets(encoded(b.column(0)), prints)]
+            slots = [_slots(prints(t.lower().split())) for t in encoded(b.column(0))]
             if slots:
                 counts += np.bincount(np.concatenate(slots), minlength=len(counts))
         used = np.flatnonzero(counts)
@@ -58,7 +60,9 @@ def list_lengths(docs: DataFrame) -> np.ndarray:
     total = np.zeros(1 << COUNTER_BITS, np.int64)
     sums = docs.select("text").mapInArrow(run, "slot bigint, n bigint").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
     total[sums["slot"]] = sums["n"]  # one row for each counter
-    return total
+    ranks = np.empty(1 << COUNTER_BITS, np.uint16)
+    ranks[np.argsort(total, kind="stable")] = np.arange(1 << COUNTER_BITS)
+    return ranks
 
 
 def merged_lists(n: np.ndarray | int, percent: int):
@@ -66,7 +70,7 @@ def merged_lists(n: np.ndarray | int, percent: int):
     return n - (percent * n + 99) // 100 + 1
 
 
-def with_short_lists(docs: DataFrame, lengths: np.ndarray, percent: int) -> DataFrame:
+def with_short_lists(docs: DataFrame, ranks: np.ndarray, percent: int) -> DataFrame:
     """``docs`` with ``node``, ``n`` (its shingles) and ``short``, the shingles whose lists are merged.
 
     A task gives the lists of equal documents once.
@@ -84,7 +88,7 @@ def with_short_lists(docs: DataFrame, lengths: np.ndarray, percent: int) -> Data
                     short.append(None)
                     continue
                 seen.add(node)
-                order = np.argsort(lengths[_slots(s)], kind="stable")
+                order = np.argsort(ranks[_slots(s)], kind="stable")
                 short.append(s[order[: merged_lists(len(s), percent)]].view(np.int64))
             return [nodes, sizes, short]
         return columns
@@ -231,7 +235,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, percent: int = PERCENT
     smallest.
     """
     docs = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
-    rows = written(spark, with_short_lists(docs, list_lengths(docs), percent), "join-rows")
+    rows = written(spark, with_short_lists(docs, list_ranks(docs), percent), "join-rows")
     nodes = rows.where("n > 0").groupBy("node").agg(F.min("row").alias("row"), F.min("doc_id").alias("first"))
     postings = rows.where(F.col("short").isNotNull()).select("node", "n", F.posexplode("short").alias("place", "shingle")).select(
         "shingle", "node", "n", F.col("place").cast("long"))
