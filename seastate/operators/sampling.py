@@ -4,9 +4,9 @@ Samples are ranked by a seeded hash of each row's content, so the same seed
 draws the same rows whatever the partitioning. A top-k never funnels a
 whole group into one task: rows are first thinned by a hash threshold sized
 from the group's count (keeping a few standard deviations more than ``k``),
-and only that thin remainder is ranked; a group that comes up short is
-redrawn with the full group. Exact quantiles narrow a bracket with
-``percentile_approx`` and only collect the values inside a bounded bracket.
+and only that thin remainder is ranked; a group that comes up short, as one
+with many equal rows may, is redrawn from ever more of its rows. Exact
+quantiles are found by counting around ``percentile_approx`` pivots.
 """
 
 from __future__ import annotations
@@ -20,8 +20,6 @@ from pyspark.sql import functions as F
 from seastate.session import checkpoint_root
 
 HASH_SCALE = float(2 ** 63)
-# Most values an exact-quantile bracket may hold before it is narrowed again.
-BRACKET_LIMIT = 100_000
 APPROX_ACCURACY = 10_000
 
 
@@ -61,7 +59,7 @@ def seeded_top_k(
         sizes = {tuple(r[c] for c in by): r["n"] for r in df.groupBy(*by).agg(F.count(F.lit(1)).alias("n")).collect()}
     u = seeded_uniform(seed, hash_cols)
     frac: dict = {g: _keep_fraction(int(quotas.get(g, 0)), int(sizes.get(g, 0))) for g in quotas}
-    for _attempt in range(3):
+    while True:
         thr = None
         lim = None
         for g, q in quotas.items():
@@ -71,125 +69,91 @@ def seeded_top_k(
         if thr is None:
             return df.limit(0)
         w = Window.partitionBy(*by).orderBy("_u", *hash_cols)
-        thin = df.withColumn("_u", u).where(F.col("_u") < thr)
+        thin = df.withColumn("_u", u).where((F.col("_u") < thr) | (thr >= 1.0))
         drawn = thin.withColumn("_rk", F.row_number().over(w)).where(F.col("_rk") <= lim).drop("_u", "_rk")
         checkpoint_root(df.sparkSession)
         drawn = drawn.checkpoint(eager=True)
         got = {tuple(r[c] for c in by): r["n"] for r in drawn.groupBy(*by).agg(F.count(F.lit(1)).alias("n")).collect()}
-        short = [g for g, q in quotas.items() if got.get(g, 0) < min(int(q), int(sizes.get(g, 0)))]
+        short = [g for g, q in quotas.items() if frac[g] < 1.0 and got.get(g, 0) < min(int(q), int(sizes.get(g, 0)))]
         if not short:
             return drawn
         for g in short:
-            frac[g] = 1.0 if frac[g] * 4 >= 1.0 else frac[g] * 4
-    return drawn
-
-
-def _bracket_positions(q: float, delta: float) -> tuple[float, float]:
-    return max(0.0, q - delta), min(1.0, q + delta)
+            frac[g] = min(1.0, frac[g] * 4)
 
 
 def exact_quantiles(
-    df: DataFrame, value: str, requests: Mapping, by: Sequence[str] = (),
-    limit: int = BRACKET_LIMIT, accuracy: int = APPROX_ACCURACY,
+    df: DataFrame, value: str, requests: Mapping, by: Sequence[str] = (), accuracy: int = APPROX_ACCURACY,
 ) -> dict:
     """Exact linearly interpolated quantiles (position ``q * (m - 1)``) of non-NULL ``value``.
 
     ``requests`` maps a group key tuple (``()`` without ``by``) to a list of
-    quantiles. Returns ``{group: [values]}`` (None for an empty group). Each
-    round is one aggregate over the data; values reach the driver only
-    from a bracket of at most ``limit`` values.
+    quantiles. Returns ``{group: [values]}`` (None for an empty group).
+
+    Each round takes approximate percentiles around the wanted ranks as
+    pivots and counts the values below and equal to them. A rank either falls
+    on a pivot, which is its value, or the search goes on strictly between two
+    pivots, which hold about ``6 / accuracy`` of the values. Equal values are
+    counted, never collected, so ties of any size are exact.
     """
     by = list(by)
     vals = df.where(F.col(value).isNotNull()).select(*by, F.col(value).alias("_v"))
-    def in_group(g) -> Column:
-        return group_match(by, g)
-
-    counts_aggs = [F.count_if(in_group(g)).alias(f"m{i}") for i, g in enumerate(requests)]
-    first = vals.agg(*counts_aggs).first()
-    m = {g: int(first[f"m{i}"]) for i, g in enumerate(requests)}
-    # targets: (group, quantile index) -> ranks needed (0-based)
-    tasks = {}
+    first = vals.agg(F.count("*"), *[F.count_if(group_match(by, g)) for g in requests]).first()
+    sizes = dict(zip(requests, first[1:]))
+    ranks = {g: {k for q in qs for k in _neighbours(q, sizes[g])} for g, qs in requests.items() if sizes[g]}
+    found: dict = {}
+    # Where ranks are searched: (group, values above, values below, how many lie before, how many inside).
+    todo = {(g, None, None, 0, sizes[g]): ks for g, ks in ranks.items()}
+    while todo:
+        inside = [group_match(by, g) & _between(lo, hi) for g, lo, hi, _, _ in todo]
+        row = vals.agg(*[
+            F.percentile_approx(F.when(cond, F.col("_v")), _pivot_positions(ks, before, n, accuracy), accuracy)
+            for cond, ((_, _, _, before, n), ks) in zip(inside, todo.items())
+        ]).first()
+        pivots = [sorted(set(p)) for p in row]
+        counts = iter(vals.agg(*[
+            F.count_if(cond & test) for cond, ps in zip(inside, pivots) for p in ps
+            for test in (F.col("_v") < F.lit(p), F.col("_v") == F.lit(p))
+        ]).first())
+        narrower: dict = {}
+        for ((g, lo, hi, before, n), ks), ps in zip(todo.items(), pivots):
+            start = before
+            for p in [*ps, None]:
+                below = before + (next(counts) if p is not None else n)
+                equal = next(counts) if p is not None else 0
+                between = {k for k in ks if start <= k < below}
+                if between:
+                    narrower[(g, lo, hi if p is None else p, start, below - start)] = between
+                found.update({(g, k): p for k in ks if below <= k < below + equal})
+                lo, start = p, below + equal
+        todo = narrower
+    result = {}
     for g, qs in requests.items():
-        for j, q in enumerate(qs):
-            if m[g] == 0:
-                continue
-            pos = q * (m[g] - 1)
-            k0 = int(math.floor(pos))
-            k1 = min(k0 + 1, m[g] - 1)
-            tasks[(g, j)] = {"q": q, "pos": pos, "k0": k0, "k1": k1, "lo": None, "hi": None,
-                             "below": 0, "inside": m[g], "rel": q}
-    result = {g: [None] * len(qs) for g, qs in requests.items()}
-    delta = 2.0 / accuracy + 1e-9
-    pending = dict(tasks)
-    for _round in range(8):
-        if not pending:
-            break
-        big = {t: s for t, s in pending.items() if s["inside"] > limit}
-        if big:
-            aggs = []
-            for n, (t, s) in enumerate(big.items()):
-                cond = in_group(t[0]) & _in_bracket(s["lo"], s["hi"])
-                a, b = _bracket_positions(s["rel"], delta)
-                aggs.append(F.percentile_approx(F.when(cond, F.col("_v")), [a, b], accuracy).alias(f"p{n}"))
-            row = vals.agg(*aggs).first()
-            for n, (t, s) in enumerate(big.items()):
-                lo, hi = row[f"p{n}"]
-                s["lo"], s["hi"] = lo, hi
-        # count below and inside the brackets
-        aggs = []
-        for n, (t, s) in enumerate(pending.items()):
-            g = in_group(t[0])
-            below = F.col("_v") < F.lit(s["lo"]) if s["lo"] is not None else F.lit(False)
-            aggs += [F.count_if(g & below).alias(f"b{n}"), F.count_if(g & _in_bracket(s["lo"], s["hi"])).alias(f"i{n}")]
-        row = vals.agg(*aggs).first()
-        for n, (t, s) in enumerate(list(pending.items())):
-            below, inside = int(row[f"b{n}"]), int(row[f"i{n}"])
-            if s["k0"] < below:
-                s["lo"] = None
-                s["below"], s["inside"] = 0, inside + below
-                s["rel"] = s["q"]
-                continue
-            if s["k1"] >= below + inside:
-                s["hi"] = None
-                s["below"] = below
-                s["inside"] = m[t[0]] - below
-                s["rel"] = (s["k0"] - below) / max(1, s["inside"] - 1)
-                continue
-            s["below"], s["inside"] = below, inside
-            s["rel"] = (s["k0"] - below) / max(1, inside - 1)
-        for t, s in list(pending.items()):
-            if s["lo"] is not None and s["lo"] == s["hi"] and _covers(s):
-                result[t[0]][t[1]] = s["lo"]
-                pending.pop(t)
-        small = {t: s for t, s in pending.items() if s["inside"] <= limit and _covers(s)}
-        if small:
-            aggs = []
-            for n, (t, s) in enumerate(small.items()):
-                cond = in_group(t[0]) & _in_bracket(s["lo"], s["hi"])
-                aggs.append(F.array_sort(F.collect_list(F.when(cond, F.col("_v")))).alias(f"v{n}"))
-            row = vals.agg(*aggs).first()
-            for n, (t, s) in enumerate(small.items()):
-                arr = row[f"v{n}"]
-                x0 = arr[s["k0"] - s["below"]]
-                x1 = arr[s["k1"] - s["below"]]
-                frac = s["pos"] - s["k0"]
-                result[t[0]][t[1]] = x0 + frac * (x1 - x0) if frac else x0
-                pending.pop(t)
-    if pending:
-        raise RuntimeError(f"exact quantiles did not converge for {list(pending)}")
+        result[g] = [None] * len(qs)
+        for j, q in enumerate(qs if sizes[g] else []):
+            x0, x1 = (found[(g, k)] for k in _neighbours(q, sizes[g]))
+            part = q * (sizes[g] - 1) % 1
+            result[g][j] = x0 + part * (x1 - x0) if part else x0
     return result
 
 
-def _covers(s) -> bool:
-    return s["below"] <= s["k0"] and s["k1"] < s["below"] + s["inside"]
+def _neighbours(q: float, m: int) -> tuple[int, int]:
+    """The ranks, from 0, on both sides of quantile ``q`` among ``m`` values."""
+    k = math.floor(q * (m - 1))
+    return k, min(k + 1, m - 1)
+
+
+def _pivot_positions(ranks: set, before: int, n: int, accuracy: int) -> list[float]:
+    """Where to look for ``ranks`` among ``n`` values: at each, and safely outside all of them."""
+    at = sorted((k - before + 0.5) / n for k in ranks)
+    return [max(0.0, at[0] - 3 / accuracy), *at, min(1.0, at[-1] + 3 / accuracy)]
 
 
-def _in_bracket(lo, hi) -> Column:
+def _between(lo, hi) -> Column:
     c = F.lit(True)
     if lo is not None:
-        c = c & (F.col("_v") >= F.lit(lo))
+        c = c & (F.col("_v") > F.lit(lo))
     if hi is not None:
-        c = c & (F.col("_v") <= F.lit(hi))
+        c = c & (F.col("_v") < F.lit(hi))
     return c
 
 

@@ -39,10 +39,10 @@ def test_exact_quantiles_hand_cases(spark):
     df = spark.createDataFrame([(float(x),) for x in [1, 2, 3, 4]] + [(None,)], "v double")
     assert exact_quantiles(df, "v", {(): [0.35, 0.65]})[()] == pytest.approx([2.05, 2.95])
     big = spark.range(0, 50_001).select((F.col("id") * 0.5).alias("v"))
-    got = exact_quantiles(big, "v", {(): [0.35, 0.65]}, limit=1000)[()]
+    got = exact_quantiles(big, "v", {(): [0.35, 0.65]}, accuracy=100)[()]
     assert got == pytest.approx([0.35 * 50_000 * 0.5, 0.65 * 50_000 * 0.5])
     same = spark.range(0, 5000).select(F.lit(3.0).alias("v"))
-    assert exact_quantiles(same, "v", {(): [0.35]}, limit=100)[()] == [3.0]
+    assert exact_quantiles(same, "v", {(): [0.35]}, accuracy=100)[()] == [3.0]
 
 
 def test_seeded_top_k_exact_and_partition_independent(spark):
@@ -83,3 +83,14 @@ def test_exact_sample_sizes(spark, sf001):
     for r in runs:
         n = sum(1 for x in rows if x.run_id == r.run_id)
         assert 0 < n <= r.explain_rows
+
+
+def test_exact_quantiles_with_heavy_ties(spark):
+    df = spark.createDataFrame([(v,) for v in [1.0] * 200 + [2.0] * 200 + [None]], "v double")
+    got = exact_quantiles(df, "v", {(): [0.0, 0.35, 0.5, 0.65, 1.0]}, accuracy=10)[()]
+    assert got == [1.0, 1.0, 1.5, 2.0, 2.0]
+
+
+def test_sample_of_equal_rows_is_full(spark):
+    df = spark.range(5000).selectExpr("1 AS g", "7 AS k", "id")
+    assert seeded_top_k(df, 3, ["k"], {(1,): 100}, ["g"]).count() == 100

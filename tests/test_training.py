@@ -81,5 +81,34 @@ def test_report_overwrite_is_per_run_and_version(spark):
 def test_averaged_shards_still_learn(spark):
     fit, val, var = _learnable(spark, n=4000, seed=7)
     st = train(spark, fit, val, 3, [8, 8], 16, epochs=10, batch_size=32, patience=4, seed=3,
-               state_dir=work_path(spark, "t-shards"), min_shard_rows=500)
+               state_dir=work_path(spark, "t-shards"), shards=6)
     assert st.best_val < 0.6 * var
+
+
+def test_log_does_not_depend_on_file_splits(spark):
+    fit, val, _ = _learnable(spark, n=1500, seed=5)
+    kw = dict(epochs=2, batch_size=32, patience=5, seed=6, shards=3)
+    logs, key = [], "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(key)
+    for split, parts in (("128m", 1), ("4k", 7)):
+        spark.conf.set(key, split)
+        try:
+            st = train(spark, fit.repartition(parts), val, 3, [4], 8, state_dir=work_path(spark, "t-splits"), **kw)
+        finally:
+            spark.conf.set(key, before)
+        logs.append([h[1:] for h in st.history])
+    assert np.allclose(*logs, rtol=1e-6)
+
+
+def test_restart_after_stops_during_writes(spark):
+    fit, val, _ = _learnable(spark, n=600, seed=8)
+    kw = dict(epochs=3, batch_size=32, patience=5, seed=9)
+    whole = train(spark, fit, val, 3, [4], 8, state_dir=work_path(spark, "t-whole"), **kw)
+    d = work_path(spark, "t-stopped")
+    some = spark.range(3)
+    some.write.parquet(f"{d}/inputs-0/fit")  # stopped before the validation rows
+    train(spark, fit, val, 3, [4], 8, state_dir=d, stop_after=1, **kw)
+    some.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{d}/epoch-000002-0")
+    again = train(spark, fit.limit(0), val.limit(0), 3, [4], 8, state_dir=d, **kw)
+    assert [h[0] for h in again.history] == [1, 2, 3]
+    assert np.allclose(whole.best_params, again.best_params)
