@@ -86,6 +86,16 @@ def test_ngram_join_matches_brute_force(spark, documents, odd_texts):
     assert kept.columns == docs.columns and kept.where("doc_id = 1").count() == 0 and kept.where("doc_id = 4").count() == 1
 
 
+def test_last_round_of_the_join_alone_finds_all_links(spark, documents, monkeypatch):
+    monkeypatch.setattr(ngram_join, "ROUNDS", 0)
+    passage, texts = prose(40, 11), []
+    for i in range(40):  # a common passage in texts of many lengths; some are similar through it, some not
+        texts.append(f"{prose(i % 9, 100 + i)} {passage} {prose(i // 3, 200 + i)}")
+    docs = documents([*texts, *(f"{t} more" for t in texts[::4]), passage])
+    got = Counter(map(tuple, ngram_join.near_duplicates(spark, docs).collect()))
+    assert got == components_by_force([(r.doc_id, r.text) for r in docs.collect()])
+
+
 def test_quality_measures_and_thresholds(spark, documents, odd_texts):
     texts = [prose(100, i) for i in range(60)]
     junk = " ".join(w + "###" for w in prose(100, 99).split())
