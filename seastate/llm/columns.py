@@ -60,12 +60,18 @@ def written(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def roughly_in(df: DataFrame, column: str, keys: DataFrame, most_bits: int = 26) -> DataFrame:
+def roughly_in(
+    df: DataFrame, column: str, keys: DataFrame, most_bits: int = 26,
+    then: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]] | None = None, schema: str | None = None,
+) -> DataFrame:
     """The rows of ``df`` whose ``column`` is in the one column of ``keys``, and a few others.
 
     A join would move all of ``df`` to find the few rows that it needs; this looks them up in a bit
     map on the way. The map has 16 bits for each key, up to 2**most_bits; with more keys than that
     suits, more other rows pass. A join afterwards drops them.
+
+    ``then`` turns the batches of these rows into others of ``schema``, in the same Python worker, so
+    a task needs the memory of one.
     """
     spark = df.sparkSession
     bits = min(most_bits, max(12, (16 * keys.count()).bit_length()))
@@ -84,6 +90,8 @@ def roughly_in(df: DataFrame, column: str, keys: DataFrame, most_bits: int = 26)
             yield b.filter(pa.array((shared.value[at >> 5] >> (at & 31)) & 1 == 1))
 
     marked = df.withColumn("_slot", slot(column))
+    if then:
+        return marked.mapInArrow(lambda batches: then(run(batches)), schema)
     return marked.mapInArrow(run, marked.schema).drop("_slot")
 
 

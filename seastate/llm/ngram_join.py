@@ -219,7 +219,7 @@ def _probed(spark: SparkSession, docs: DataFrame, nodes: DataFrame, pairs: DataF
                 alike.append(100 * both >= percent * (len(x) + len(y) - both))
             yield b.select([0, 1]).filter(pa.array(alike, pa.bool_()))
 
-    texts = roughly_in(docs.select("row", "text"), "row", ends.select("row")).mapInArrow(read, "row bigint, shingles binary")
+    texts = roughly_in(docs.select("row", "text"), "row", ends.select("row"), then=read, schema="row bigint, shingles binary")
     sets = written(spark, ends.join(texts, "row").select("node", "shingles"), "join-sets")
     side = lambda x: sets.select(F.col("node").alias(x), F.col("shingles").alias(f"of_{x}"))
     return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "of_a", "of_b").mapInArrow(probe, "a bigint, b bigint").distinct()
