@@ -225,16 +225,13 @@ def _probed(spark: SparkSession, docs: DataFrame, nodes: DataFrame, pairs: DataF
     return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "of_a", "of_b").mapInArrow(probe, "a bigint, b bigint").distinct()
 
 
-def near_duplicates(spark: SparkSession, docs: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """Per row of ``docs``: doc_id, ``n_shingles`` and ``component_id``.
+def _row_print(doc_id: Column | str, text: Column | str) -> Column:
+    return F.xxhash64(doc_id, text)
 
-    Two documents are linked if at least ``percent`` of the shingles of both are shared: runs of
-    five words, with A-Z as a-z, or the whole text if it has fewer words. ``component_id`` is the
-    smallest doc_id that links lead to, the document's own included. Null and empty texts have no
-    shingles and no links. Repeated rows are copies like any other; null doc_ids are never the
-    smallest.
-    """
-    docs = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
+
+def _rows_with_groups(spark: SparkSession, docs: DataFrame, percent: int) -> DataFrame:
+    """The columns of ``near_duplicates`` with ``row``, the row's fingerprint, and ``label``, its group's number."""
+    docs = docs.select("doc_id", "text", _row_print("doc_id", "text").alias("row"))
     rows = written(spark, with_short_lists(docs, list_ranks(docs), percent), "join-rows")
     nodes = rows.where("n > 0").groupBy("node").agg(F.min("row").alias("row"), F.min("doc_id").alias("first"))
     postings = rows.where(F.col("short").isNotNull()).select("node", "n", F.posexplode("short").alias("place", "shingle")).select(
@@ -260,21 +257,39 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, percent: int = PERCENT
     least = (
         nodes.join(labels, "node", "left").select("node", "first", F.coalesce("label", "node").alias("label"))
     )
-    ids = least.join(least.groupBy("label").agg(F.min("first").alias("component")), "label").select("node", "component")
+    ids = least.join(least.groupBy("label").agg(F.min("first").alias("component")), "label").select("node", "component", "label")
     return rows.join(ids.withColumnRenamed("node", "of"), (F.col("node") == F.col("of")) & (F.col("n") > 0), "left").select(
-        "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id"))
+        "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id"), "row", "label")
+
+
+def near_duplicates(spark: SparkSession, docs: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """Per row of ``docs``: doc_id, ``n_shingles`` and ``component_id``.
+
+    Two documents are linked if at least ``percent`` of the shingles of both are shared: runs of
+    five words, with A-Z as a-z, or the whole text if it has fewer words. ``component_id`` is the
+    smallest doc_id that links lead to, the document's own included. Null and empty texts have no
+    shingles and no links. Repeated rows are copies like any other; null doc_ids are never the
+    smallest.
+    """
+    return _rows_with_groups(spark, docs, percent).drop("row", "label")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """The rows of ``docs`` that are the first of their near-duplicates, with its columns as they are.
+    """One row of ``docs`` for each group of near-duplicates, with its columns as they are.
 
-    Of rows with the same doc_id one stays; rows without a doc_id or a text all stay.
+    It has the group's smallest doc_id. A row delivered again is a near-duplicate like any other,
+    while unrelated texts with the same doc_id all stay, as do rows without a doc_id or a text.
     """
     own = docs.toDF(*[f"d{i}" for i in range(len(docs.columns))])
     at = {c: F.col(f"d{docs.columns.index(c)}") for c in ("doc_id", "text")}
-    found = near_duplicates(spark, own.select(*[c.alias(n) for n, c in at.items()]), percent)
-    others = found.where("component_id != doc_id").select(F.col("doc_id").alias("other")).distinct()
-    return own.join(others, at["doc_id"] == F.col("other"), "left_anti").toDF(*docs.columns)
+    found = _rows_with_groups(spark, own.select(*[c.alias(n) for n, c in at.items()]), percent)
+    found = written(spark, found.where("doc_id IS NOT NULL AND n_shingles > 0"), "join-groups")
+    first = found.where("component_id = doc_id").groupBy("label").agg(F.min("row").alias("first"))
+    rows = found.groupBy("row", "label").agg(F.count("*").alias("n")).join(first, "label")
+    others = written(spark, rows.select("row", (F.col("row") == F.col("first")).alias("stays"), "n").where("NOT stays OR n > 1"), "join-others")
+    marked = own.withColumn("row", _row_print(at["doc_id"], at["text"])).join(others, "row", "left")
+    once = marked.where("stays IS NULL").union(marked.where("stays").dropDuplicates(["row"]))  # only repeated rows are moved
+    return once.select(*own.columns).toDF(*docs.columns)
 
 
 def ngram_join_job(spark: SparkSession, root: str) -> DataFrame:

@@ -86,6 +86,13 @@ def test_ngram_join_matches_brute_force(spark, documents, odd_texts):
     assert kept.columns == docs.columns and kept.where("doc_id = 1").count() == 0 and kept.where("doc_id = 4").count() == 1
 
 
+def test_one_row_stays_of_a_document_delivered_twice(spark, documents):
+    alone, copied, other = prose(30, 21), prose(30, 22), prose(30, 23)
+    docs = documents([(1, alone), (1, alone), (2, copied), (2, copied), (3, copied), (3, other), (None, alone), (4, None), (4, None)])
+    kept = Counter((r.doc_id, r.text) for r in ngram_join.keep_one_of_each(spark, docs).collect())
+    assert kept == Counter([(1, alone), (2, copied), (3, other), (None, alone), (4, None), (4, None)])
+
+
 def test_last_round_of_the_join_alone_finds_all_links(spark, documents, monkeypatch):
     monkeypatch.setattr(ngram_join, "ROUNDS", 0)
     passage, texts = prose(40, 11), []
