@@ -147,6 +147,16 @@ def test_passages_find_what_documents_share(spark, documents, odd_texts):
     assert cut[10].split()[:85] == prose(90, 4).split()[:85] and len(cut[10].split()) <= 92
 
 
+def test_passages_with_a_changed_word_are_found(spark, documents):
+    texts = []
+    for i in range(60):  # 50 words, one of them changed: 41 of 51 shingles are shared
+        passage = prose(50, 300 + i).split()
+        edited = [*passage[: 10 + i // 2], "changed", *passage[11 + i // 2 :]]
+        texts += [f"{prose(40, 400 + i)} {' '.join(passage)} {prose(30, 500 + i)}", f"{prose(20, 600 + i)} {' '.join(edited)} {prose(50, 700 + i)}"]
+    got = {(r.doc_id, r.other_id, r.first_word, r.end_word) for r in passages.repeated_passages(spark, documents(texts)).collect()}
+    assert got == {(2 * i + 1, 2 * i, 20, 70) for i in range(60)}
+
+
 def test_compact_windows_match_brute_force():
     draw = np.random.default_rng(1)
     for n in (0, 5, 9, 40, 200):
