@@ -1,9 +1,8 @@
 """Removal of repeated multi-line chunks, with built-in DataFrame functions only.
 
-Lines are grouped into chunks at places that their own content chooses: a chunk ends where the
-rolling hash over the last lines is divisible by a number. An inserted line therefore moves the
-boundaries next to it and no others, so a passage that occurs in many documents falls into the same
-chunks in each. A chunk found before, by (doc_id, line) order, is removed once its bytes agree.
+Every two lines in a row are looked up in the whole corpus. A longer chunk that occurs again is a run
+of such pairs, so it is found from its first line to its last, wherever it stands and whatever
+surrounds it. A pair found before, by (doc_id, line) order, is removed once its bytes agree.
 """
 
 from __future__ import annotations
@@ -11,76 +10,72 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Lines that the rolling hash spans, and the mean number of lines in a chunk.
-ROLLING = 2
-MEAN_LINES = 3
 
+def _pair_prints(line: Column) -> Column:
+    """For each line, the fingerprint of it and the next; null for the last line and for pairs without text."""
+    following = F.slice(line, 2, F.greatest(F.size(line), F.lit(0)))
+    return F.zip_with(line, following, lambda a, b: F.when(F.length(F.trim(F.concat(a, b))) > 0, F.xxhash64(a, b)))
 
-def _chunks(hashes: Column, rolling: int, mean: int) -> Column:
-    """An array of (start, lines, print) for the chunks of a document, from its lines' hashes.
 
-    Of places in a row that suit the rolling hash only the first ends a chunk, so single lines occur
-    at the ends of a document alone.
-    """
-    n = F.size(hashes)
-    suits = lambda i: F.pmod(F.xxhash64(F.slice(hashes, F.greatest(i - rolling + 1, F.lit(1)), F.lit(rolling))), F.lit(mean)) == 0
-    ends = F.filter(F.sequence(F.lit(1), n), lambda i: (i == n) | suits(i) & ((i == 1) | ~suits(i - 1)))
-    starts = F.concat(F.array(F.lit(0)), ends)
-    return F.zip_with(starts, ends, lambda a, b: F.struct(
-        a.alias("start"), (b - a).alias("lines"), F.xxhash64(F.slice(hashes, a + 1, b - a)).alias("print")))
+def _with_blanks_between(removed: Column, line: Column) -> Column:
+    """``removed`` line numbers, in order, and those of lines without text that have no other lines between them."""
+    text_between = lambda a, b: F.exists(F.slice(line, a + 2, b - a - 1), lambda x: F.length(F.trim(x)) > 0)
+    return F.flatten(F.zip_with(removed, F.slice(removed, 2, F.greatest(F.size(removed), F.lit(0))), lambda a, b: F.sequence(
+        a, F.when(b.isNull() | text_between(a, b), a).otherwise(b - 1))))
 
 
-def without_repeated_chunks(docs: DataFrame, rolling: int = ROLLING, mean: int = MEAN_LINES) -> DataFrame:
+def without_repeated_chunks(docs: DataFrame) -> DataFrame:
     """Per row of ``docs``: doc_id, text without repeated chunks, n_lines before, n_removed lines.
 
-    Only chunks of two lines and more with some text count. The first occurrence stays. Rows with
-    the same doc_id count as one document, so repeated rows keep the same chunks; null doc_ids form
-    one such document. Null text stays null and has no lines.
+    Only chunks of two lines and more with some text count. Of each pair of lines the first occurrence
+    is no repeat, so every line that is removed stays somewhere before. Blank lines between removed
+    ones go with them. Rows with the same doc_id
+    count as one document, so repeated rows keep the same chunks; null doc_ids form one such document.
+    Null text stays null and has no lines.
 
-    Only fingerprints are compared across the corpus. The text of a repeated chunk's first
+    Only fingerprints are compared across the corpus. The text of a repeated pair's first
     occurrence then goes to the documents that repeat it, and is compared there byte by byte.
     """
-    rows = docs.select(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("key"), "doc_id", "text")
-    lines = rows.select("key", "doc_id", F.split("text", "\n", -1).alias("line"))
-    hashed = lines.select("key", "doc_id", F.transform("line", lambda x: F.xxhash64(x)).alias("hashes"),
-                          F.transform("line", lambda x: F.length(F.trim(x)) > 0).alias("filled"))
-    chunks = (
-        hashed.where(F.size("hashes") > 1)
-        .select("key", "doc_id", "filled", F.explode(_chunks(F.col("hashes"), rolling, mean)).alias("c"))
-        .where((F.col("c.lines") > 1) & F.exists(F.slice("filled", F.col("c.start") + 1, F.col("c.lines")), lambda x: x))
-        .select("key", "doc_id", "c.*")
-    )
+    key = F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("key")
+    rows = docs.select(key, "doc_id", "text")
+    split = F.split("text", "\n", -1)
+    pairs = docs.select("doc_id", F.posexplode(_pair_prints(split)).alias("start", "print")).where("print IS NOT NULL")
     firsts = (
-        chunks.groupBy("print")
-        .agg(F.min(F.struct("doc_id", "start", "lines", "key")).alias("first"), F.count("*").alias("n"))
+        pairs.groupBy("print").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n"))
         .where("n > 1").select("print", "first.*")
     )
-    part = lambda line, start, n: F.array_join(F.slice(line, start + 1, n), "\n")
     texts = (
-        firsts.join(rows.select("key", "text"), "key")
-        .select("print", F.col("key").alias("first_key"), F.col("start").alias("first_start"),
-                part(F.split("text", "\n", -1), F.col("start"), F.col("lines")).alias("content"))
-        .groupBy("print").agg(F.min(F.struct("content", "first_key", "first_start")).alias("first"))
+        firsts.groupBy(key).agg(F.collect_list(F.struct("print", "start")).alias("firsts"))
+        .join(rows.select("key", split.alias("line")), "key")
+        .select("key", F.explode(F.transform("firsts", lambda f: F.struct(
+            f["print"].alias("print"), f["start"].alias("start"),
+            F.get("line", f["start"]).alias("a"), F.get("line", f["start"] + 1).alias("b")))).alias("f"))
+        .select(F.col("key").alias("first_key"), "f.*").where(F.xxhash64("a", "b") == F.col("print"))
+        .groupBy("print").agg(F.min(F.struct("a", "b", "first_key", "start")).alias("first"))
     )
+    after = F.when(F.col("key") == F.col("first.first_key"), F.col("start") - F.col("first.start"))  # lines after the first occurrence
     repeats = (
-        chunks.drop("doc_id").join(texts, "print")
-        .where((F.col("key") != F.col("first.first_key")) | (F.col("start") != F.col("first.first_start")))
-        .groupBy("key").agg(F.collect_set(F.struct("start", "lines", F.col("first.content").alias("content"))).alias("repeats"))
+        pairs.join(texts, "print").select(key, "start", "first").withColumn("after", after)
+        .where("after IS NULL OR after != 0")
+        .groupBy("key").agg(F.collect_set(F.struct(
+            "start", F.when(F.col("after") == 1, F.col("start") + 1).otherwise(F.col("start")).alias("from"),
+            F.col("first.a").alias("a"), F.col("first.b").alias("b"))).alias("repeats"))
     )
     none = F.array().cast("array<int>")
     return (
         rows.join(repeats, "key", "left")
-        .withColumn("line", F.split("text", "\n", -1))
-        .withColumn("removed", F.coalesce(F.flatten(F.transform(
-            F.filter("repeats", lambda r: part(F.col("line"), r["start"], r["lines"]) == r["content"]),
-            lambda r: F.sequence(r["start"], r["start"] + r["lines"] - 1))), none))
+        .withColumn("line", split)
+        .withColumn("found", F.coalesce(F.array_sort(F.array_distinct(F.flatten(F.transform(
+            F.filter("repeats", lambda r: (F.get("line", r["start"]) == r["a"]) & (F.get("line", r["start"] + 1) == r["b"])),
+            lambda r: F.sequence(r["from"], r["start"] + 1))))), none))
+        .withColumn("removed", _with_blanks_between(F.col("found"), F.col("line")))
         .withColumn("kept", F.when(F.size("line") > 0, F.array_except(F.sequence(F.lit(0), F.size("line") - 1), "removed")))
         .select(
             "doc_id",
             F.when(F.size("removed") == 0, F.col("text")).otherwise(
                 F.array_join(F.transform("kept", lambda i: F.col("line")[i]), "\n")).alias("text"),
             F.greatest(F.size("line"), F.lit(0)).cast("long").alias("n_lines"),
-            F.size(F.array_distinct("removed")).cast("long").alias("n_removed"))
+            F.size("removed").cast("long").alias("n_removed"))
     )
 
 

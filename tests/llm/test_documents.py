@@ -137,6 +137,21 @@ def test_line_chunks_keep_the_first_copy(spark, documents):
     assert got[2][0].text is None and [r.text for r in got[9]] == ["x\ny", "x\ny"]
 
 
+def test_short_repeated_blocks_are_removed_whole(spark, documents):
+    line = lambda i: prose(6, 800 + i)
+    texts, blocks = [], [[line(1000 + 10 * i + k) for k in range(2 + i % 4)] for i in range(40)]
+    for turn in range(2):
+        texts += ["\n".join([line(100 * turn + i), *block, line(300 + 100 * turn + i)]) for i, block in enumerate(blocks)]
+    again = "\n".join([line(1), line(2), "same", "same", "same", "same", line(3)])
+    blanks = "\n".join([line(4), "", "", "", "", "", line(5)])
+    got = {r.doc_id: r for r in line_chunks.without_repeated_chunks(documents([*texts, again, blanks, f"x\n{blanks}\n\n\ny"])).collect()}
+    for i, block in enumerate(blocks):
+        assert got[i].text == texts[i] and got[40 + i].n_removed == len(block)
+        assert got[40 + i].text == f"{line(100 + i)}\n{line(400 + i)}"
+    assert got[80].text.count("same") == 2 and got[80].n_removed == 2
+    assert got[81].text == blanks and got[82].text == "x\n\n\ny"
+
+
 def test_passages_find_what_documents_share(spark, documents, odd_texts):
     docs = documents(odd_texts)
     got = passages.repeated_passages(spark, docs)
