@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seastate.llm.columns import uniform, written
+from seastate.llm.token_counts import content_digest, counts_by_content, tokenizer_definition
+from seastate.session import work_path
 
 #: The first pattern found in a text names its topic; any other text is "general".
 TOPICS = {
@@ -97,36 +99,39 @@ def with_rates(spark: SparkSession, docs: DataFrame, rates: dict) -> DataFrame:
     return _grouped(docs, rates["targets"]).join(F.broadcast(table), groups).drop(*groups)
 
 
-def _prepared(docs: DataFrame) -> DataFrame:
-    """``docs`` with its topic and its number of words, which stand for tokens in the shares."""
-    text = F.coalesce("text", F.lit(""))
-    return docs.select(
-        "*", topic(text).alias("topic"), F.regexp_count(text, F.lit(r"\S+")).cast("long").alias("n_tokens"))
+def _prepared(spark: SparkSession, docs: DataFrame, tokenizer: str | None, cache: str | None) -> DataFrame:
+    """``docs`` with its topic and its number of tokens in place of its text."""
+    counts = counts_by_content(spark, docs, tokenizer_definition(tokenizer), cache or work_path(spark, "token-cache"))
+    marked = docs.select("*", topic(F.coalesce("text", F.lit(""))).alias("topic"), content_digest(F.col("text")).alias("content"))
+    return marked.drop("text").join(counts, "content").drop("content")
 
 
 def mixed(
-    spark: SparkSession, docs: DataFrame, targets: Mapping[str, Mapping[str, float]] | None = None, seed: int = 5
+    spark: SparkSession, docs: DataFrame, targets: Mapping[str, Mapping[str, float]] | None = None, seed: int = 5,
+    tokenizer: str | None = None, cache: str | None = None,
 ) -> DataFrame:
     """The rows of ``docs`` drawn by their rates, with its columns as they are.
 
-    Without ``targets``, those of ``tempered_targets`` hold.
+    Without ``targets``, those of ``tempered_targets`` hold. ``tokenizer`` and ``cache`` are as in
+    ``token_counts_job``.
 
     A row's draw depends on its doc_id, its text and the seed alone: repeated rows stay or go
-    together, and a task that runs again draws the same. Texts without words have no weight in the
+    together, and a task that runs again draws the same. Empty texts have no weight in the
     shares, but are drawn at the rate of their values.
     """
     own = docs.toDF(*[f"d{i}" for i in range(len(docs.columns))])
     at = {c: F.col(f"d{docs.columns.index(c)}") for c in ("doc_id", "source", "lang", "text")}
-    weights = written(spark, _prepared(docs.select("source", "lang", "text")).drop("text"), "mixing-weights")
+    weights = written(spark, _prepared(spark, docs.select("source", "lang", "text"), tokenizer, cache), "mixing-weights")
     rates = sampling_rates(weights, targets or tempered_targets(weights))
     marked = own.select("*", at["source"].alias("source"), at["lang"].alias("lang"), topic(F.coalesce(at["text"], F.lit(""))).alias("topic"))
     drawn = with_rates(spark, marked, rates).where(uniform(seed, at["doc_id"], at["text"]) < F.col("rate"))
     return drawn.select(*[F.col(f"d{i}").alias(n) for i, n in enumerate(docs.columns)])
 
 
-def mixing_job(spark: SparkSession, root: str, seed: int = 5) -> DataFrame:
-    """Per document: its topic and words, its sampling rate, and whether the draw takes it."""
+def mixing_job(spark: SparkSession, root: str, seed: int = 5, tokenizer: str | None = None, cache: str | None = None) -> DataFrame:
+    """Per document: its topic and tokens, its sampling rate, and whether the draw takes it."""
     docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "source", "lang", "text")
-    marked = written(spark, _prepared(docs).withColumn("draw", uniform(seed, "doc_id", "text")).drop("text"), "mixing-weights")
+    drawn = docs.withColumn("draw", uniform(seed, "doc_id", "text"))
+    marked = written(spark, _prepared(spark, drawn, tokenizer, cache), "mixing-weights")
     return with_rates(spark, marked, sampling_rates(marked, tempered_targets(marked))).select(
         "doc_id", "source", "lang", "topic", "n_tokens", "rate", (F.col("draw") < F.col("rate")).alias("sampled"))

@@ -13,7 +13,7 @@ import os
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seastate.session import work_path
@@ -64,16 +64,26 @@ def token_counter(definition: str):
     return lambda texts: [count(t) for t in texts]
 
 
-def with_token_counts(spark: SparkSession, docs: DataFrame, definition: str, cache: str) -> DataFrame:
-    """Per row of ``docs``: doc_id, n_bytes (UTF-8) and n_tokens of the whole text.
+def tokenizer_definition(path: str | None = None) -> str:
+    """The content of a ``tokenizers`` JSON file, by default byte_bpe_50k.json in the folder that TOKENIZER_DIR names."""
+    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
+        return f.read()
+
+
+def content_digest(text: Column) -> Column:
+    """The key of a text in the cache; null counts as empty."""
+    return F.unhex(F.sha2(F.coalesce(text, F.lit("")), 256))
+
+
+def counts_by_content(spark: SparkSession, docs: DataFrame, definition: str, cache: str) -> DataFrame:
+    """``content`` and ``n_tokens`` of every text in the cache, once those of ``docs`` are in it.
 
     ``cache`` is the folder of the cache table; it is made if absent and only ever appended to.
     Two jobs that miss the same text at once may both append it, so it is read through a
-    de-duplication. Null text counts as empty. Repeated rows each get their count.
+    de-duplication.
     """
     tokenizer = hashlib.sha256(definition.encode()).hexdigest()
     text = F.coalesce("text", F.lit(""))
-    content = F.unhex(F.sha2(text, 256))
     spark.createDataFrame([], CACHE_SCHEMA).write.mode("append").parquet(cache)
 
     def stored() -> DataFrame:
@@ -81,7 +91,7 @@ def with_token_counts(spark: SparkSession, docs: DataFrame, definition: str, cac
         return table.where(F.col("tokenizer") == tokenizer).groupBy("content").agg(F.min("n_tokens").alias("n_tokens"))
 
     misses = (
-        docs.select(content.alias("content"), text.alias("text"))
+        docs.select(content_digest(F.col("text")).alias("content"), text.alias("text"))
         .join(stored(), "content", "left_anti")
         .dropDuplicates(["content"])
     )
@@ -97,9 +107,20 @@ def with_token_counts(spark: SparkSession, docs: DataFrame, definition: str, cac
                 names=["content", "tokenizer", "n_tokens"])
 
     misses.mapInArrow(run, CACHE_SCHEMA).write.mode("append").parquet(cache)
+    return stored()
+
+
+def with_token_counts(spark: SparkSession, docs: DataFrame, definition: str, cache: str) -> DataFrame:
+    """Per row of ``docs``: doc_id, n_bytes (UTF-8) and n_tokens of the whole text.
+
+    ``cache`` is as in ``counts_by_content``. Null text counts as empty. Repeated rows each get their
+    count.
+    """
+    counts = counts_by_content(spark, docs, definition, cache)
+    n_bytes = F.octet_length(F.coalesce("text", F.lit(""))).cast("long").alias("n_bytes")
     return (
-        docs.select("doc_id", content.alias("content"), F.octet_length(text).cast("long").alias("n_bytes"))
-        .join(stored(), "content")
+        docs.select("doc_id", content_digest(F.col("text")).alias("content"), n_bytes)
+        .join(counts, "content")
         .select("doc_id", "n_bytes", "n_tokens")
     )
 
@@ -112,9 +133,6 @@ def token_counts_job(
     ``tokenizer`` is the path of a ``tokenizers`` JSON file, by default byte_bpe_50k.json in the
     folder that TOKENIZER_DIR names. Without ``cache`` the job starts a new one.
     """
-    path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    with open(path, encoding="utf-8") as f:
-        definition = f.read()
     docs = spark.read.parquet(f"{root}/documents.parquet")
-    counts = with_token_counts(spark, docs, definition, cache or work_path(spark, "token-cache"))
+    counts = with_token_counts(spark, docs, tokenizer_definition(tokenizer), cache or work_path(spark, "token-cache"))
     return counts.withColumn("over_limit", F.col("n_tokens") > limit)

@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from seastate.llm import contamination, line_chunks, mixing, ngram_join, passages, quality, sharding
+from seastate.llm import contamination, line_chunks, mixing, ngram_join, passages, quality, sharding, token_counts
 
 LETTERS = "abcdefghijklmnopqrstuvwxyz"
 
@@ -217,6 +217,16 @@ def test_mixing_follows_targets(spark, documents, odd_texts):
     assert mixing.mixed(spark, documents(odd_texts)).count() <= len(odd_texts)
 
 
+def test_mixing_weighs_tokens(spark, tmp_path):
+    texts = [("s0", "the same plain words again"), ("s1", "水は高い所から低い所へ流れる"), ("s1", None)]  # made up; the second has no spaces
+    rows = [(i, *texts[i % 3][::-1], "en") for i in range(30)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    want = {r.doc_id: r.n_tokens for r in token_counts.token_counts_job(spark, str(tmp_path)).collect()}
+    got = {r.doc_id: r.n_tokens for r in mixing.mixing_job(spark, str(tmp_path)).collect()}
+    assert got == want and got[1] > got[0] and got[2] == 0
+
+
 def test_empty_tables(spark, documents):
     none = documents(["x"]).where("doc_id < 0")
     bench = spark.createDataFrame([], "item_id string, text string")
