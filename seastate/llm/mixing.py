@@ -7,6 +7,7 @@ targets, which gives each cell of the table its sampling probability.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 
 import numpy as np
@@ -24,10 +25,15 @@ TOPICS = {
 }
 #: Default targets: the natural shares of tokens, raised to this power, so large values give way to small ones.
 POWER = 0.8
-#: Values with a smaller share of the tokens stay together in one group; so there are at most 100 others.
-LEAST_SHARE = 0.01
+#: Tables with more combinations of values than this are fitted by Spark aggregates, smaller ones on the driver.
+DENSE_CELLS = 1_000_000
+ROUNDS, CLOSE = 200, 1e-9
 REST = "\0rest"
 
+#: Target shares by column and value; None stands for tempered ones.
+Targets = Mapping[str, Mapping[str, float] | None]
+TEMPERED: Targets = {"source": None, "lang": None, "topic": None}
+
 
 def topic(text: Column, topics: Mapping[str, str] = TOPICS) -> Column:
     found = F.lit("general")
@@ -36,7 +42,7 @@ def topic(text: Column, topics: Mapping[str, str] = TOPICS) -> Column:
     return found
 
 
-def rake(cells: np.ndarray, targets: list[np.ndarray], rounds: int = 200, close: float = 1e-9) -> np.ndarray:
+def rake(cells: np.ndarray, targets: list[np.ndarray], rounds: int = ROUNDS, close: float = CLOSE) -> np.ndarray:
     """``cells`` scaled until its sums along each axis follow ``targets``.
 
     Targets of values without any tokens can't be met; their shares go to the others in proportion.
@@ -57,46 +63,84 @@ def rake(cells: np.ndarray, targets: list[np.ndarray], rounds: int = 200, close:
     return fitted
 
 
-def tempered_targets(docs: DataFrame, columns: tuple[str, ...] = ("source", "lang", "topic"), power: float = POWER) -> dict:
-    """For each column, target shares for its values of LEAST_SHARE and more, flatter than the natural ones."""
-    total = docs.agg(F.sum("n_tokens")).first()[0] or 0
-    targets = {}
-    for c in columns:
-        sums = docs.where(F.col(c).isNotNull()).groupBy(c).agg(F.sum("n_tokens").alias("n"))
-        large = {v: n / total for v, n in sums.where(F.col("n") > LEAST_SHARE * total).orderBy(c).collect()}
-        raised = {v: share**power for v, share in large.items()}
-        targets[c] = {v: r * sum(large.values()) / sum(raised.values()) for v, r in raised.items()}
-    return targets
-
-
-def _grouped(docs: DataFrame, targets: Mapping[str, Mapping[str, float]]) -> DataFrame:
-    return docs.withColumns({f"_{c}": F.when(F.col(c).isin(*shares), F.col(c)).otherwise(REST) for c, shares in targets.items()})
+def _grouped(docs: DataFrame, targets: Targets) -> DataFrame:
+    """``docs`` with the group of each value: itself, or REST for nulls and values that given targets don't name."""
+    named = lambda c, shares: F.col(c).isNotNull() if shares is None else F.col(c).isin(*shares)
+    return docs.withColumns({f"_{c}": F.when(named(c, shares), F.col(c)).otherwise(REST) for c, shares in targets.items()})
+
+
+def _target_shares(spark: SparkSession, cells: DataFrame, column: str, shares: Mapping[str, float] | None, power: float) -> DataFrame:
+    """``_column`` and ``target``: the given shares, or flatter ones than the natural shares of all values."""
+    group = f"_{column}"
+    if shares is not None:
+        return spark.createDataFrame([*shares.items(), (REST, max(0.0, 1.0 - sum(shares.values())))], f"{group} string, target double")
+    total = cells.agg(F.sum("n")).first()[0] or 1
+    sums = cells.groupBy(group).agg((F.sum("n") / total).alias("share"))
+    raised = F.pow("share", F.lit(power))
+    natural, flat = sums.where(F.col(group) != REST).agg(F.sum("share"), F.sum(raised)).first()
+    scale = (natural or 0.0) / (flat or 1.0)
+    return sums.select(group, F.when(F.col(group) == REST, F.col("share")).otherwise(raised * scale).alias("target"))
+
+
+def _raked_on_driver(spark: SparkSession, cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
+    rows = [tuple(r) for r in cells.collect()]
+    shares, places = [], []
+    for i, wanted in enumerate(targets.values()):
+        wanted, values = dict(map(tuple, wanted.collect())), sorted({r[i] for r in rows})
+        at = {v: k for k, v in enumerate(values)}
+        shares.append(np.array([wanted.get(v, 0.0) for v in values]))
+        places.append([at[r[i]] for r in rows])
+    table = np.zeros([len(s) for s in shares])
+    table[tuple(places)] = [r[-1] for r in rows]
+    fitted = rake(table, shares)[tuple(places)].tolist() if rows else []
+    return spark.createDataFrame([(*r, f) for r, f in zip(rows, fitted)], ", ".join(f"_{c} string" for c in targets) + ", n bigint, fitted double")
+
+
+def _raked_by_spark(spark: SparkSession, cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
+    """As ``rake``, on a table of the cells that occur."""
+    total = cells.agg(F.sum("n")).first()[0] or 1
+    fitted = cells.withColumn("fitted", F.col("n") / total)
+    for _ in range(ROUNDS):
+        worst = 0.0
+        for c, wanted in targets.items():
+            sums = fitted.groupBy(f"_{c}").agg(F.sum("fitted").alias("sum")).join(wanted, f"_{c}", "left")
+            sums = written(spark, sums.select(f"_{c}", "sum", F.when(F.col("sum") > 0, F.coalesce("target", F.lit(0.0))).otherwise(0.0).alias("target")), "mixing-sums")
+            met = sums.agg(F.sum("target")).first()[0] or 1.0
+            worst = max(worst, sums.agg(F.max(F.abs(F.col("target") / met - F.col("sum")))).first()[0] or 0.0)
+            factors = sums.select(f"_{c}", F.when(F.col("sum") > 0, F.col("target") / met / F.col("sum")).otherwise(0.0).alias("factor"))
+            fitted = fitted.join(factors, f"_{c}").withColumn("fitted", F.col("fitted") * F.col("factor")).select(*cells.columns, "fitted")
+        fitted = written(spark, fitted, "mixing-fitted")
+        if worst < CLOSE:
+            break
+    return fitted
 
 
-def sampling_rates(docs: DataFrame, targets: Mapping[str, Mapping[str, float]]) -> dict:
+def sampling_rates(spark: SparkSession, docs: DataFrame, targets: Targets = TEMPERED, power: float = POWER) -> DataFrame:
     """The fitted sampling probability of each combination of values, for ``with_rates``.
 
-    ``docs`` has ``n_tokens`` and the columns that ``targets`` names. Null values and those without
-    a target form one group in each column, so the fitted table has as many cells as the targets
-    say, however many values the data have. The largest rate is 1: the sample is as large as the
-    targets allow without repeating a document.
+    ``docs`` has ``n_tokens`` and the columns that ``targets`` names. Where a column has None for its
+    targets, each value has its own: its natural share of the tokens raised to ``power``, so small
+    values gain against larger ones however many there are. Null values keep their natural share
+    together, and values that given targets don't name share what is left. The largest rate is 1: the
+    sample is as large as the targets allow without repeating a document, so very rare values make
+    it smaller.
     """
-    values = [[*shares, REST] for shares in targets.values()]
-    cells = np.zeros([len(v) for v in values])
-    for *key, n in _grouped(docs, targets).groupBy(*[f"_{c}" for c in targets]).agg(F.sum("n_tokens")).collect():
-        cells[tuple(v.index(k) for v, k in zip(values, key))] += n or 0
-    shares = [np.array([*s.values(), max(0.0, 1 - sum(s.values()))]) for s in targets.values()]
-    ratio = np.divide(rake(cells, shares), cells, out=np.zeros_like(cells), where=cells > 0)
-    rates = ratio / (ratio.max() or 1.0)
-    rates[cells == 0] = 1.0  # combinations without any tokens weigh nothing
-    return {"targets": targets, "rows": [(*(v[i] for v, i in zip(values, at)), float(r)) for at, r in np.ndenumerate(rates)]}
-
-
-def with_rates(spark: SparkSession, docs: DataFrame, rates: dict) -> DataFrame:
+    groups = [f"_{c}" for c in targets]
+    cells = _grouped(docs, targets).groupBy(*groups).agg(F.coalesce(F.sum("n_tokens"), F.lit(0)).alias("n"))
+    cells = written(spark, cells, "mixing-cells")
+    wanted = {c: _target_shares(spark, cells, c, shares, power) for c, shares in targets.items()}
+    size = math.prod(cells.agg(*[F.countDistinct(g) for g in groups]).first())
+    fitted = written(spark, (_raked_on_driver if size <= DENSE_CELLS else _raked_by_spark)(spark, cells, wanted), "mixing-fitted")
+    ratio = F.col("fitted") / F.col("n")
+    most = fitted.where("n > 0").agg(F.max(ratio)).first()[0] or 1.0
+    rate = F.when(F.col("n") > 0, ratio / most).otherwise(1.0)  # combinations without any tokens weigh nothing
+    return written(spark, fitted.select(*groups, rate.alias("rate")), "mixing-rates")
+
+
+def with_rates(docs: DataFrame, targets: Targets, rates: DataFrame) -> DataFrame:
     """``docs`` with the column ``rate``."""
-    groups = [f"_{c}" for c in rates["targets"]]
-    table = spark.createDataFrame(rates["rows"], ", ".join(f"{c} string" for c in groups) + ", rate double")
-    return _grouped(docs, rates["targets"]).join(F.broadcast(table), groups).drop(*groups)
+    groups = [f"_{c}" for c in targets]
+    return _grouped(docs, targets).join(rates, groups).drop(*groups)
 
 
 def _prepared(spark: SparkSession, docs: DataFrame, tokenizer: str | None, cache: str | None) -> DataFrame:
@@ -107,13 +151,12 @@ def _prepared(spark: SparkSession, docs: DataFrame, tokenizer: str | None, cache
 
 
 def mixed(
-    spark: SparkSession, docs: DataFrame, targets: Mapping[str, Mapping[str, float]] | None = None, seed: int = 5,
+    spark: SparkSession, docs: DataFrame, targets: Targets = TEMPERED, seed: int = 5,
     tokenizer: str | None = None, cache: str | None = None,
 ) -> DataFrame:
     """The rows of ``docs`` drawn by their rates, with its columns as they are.
 
-    Without ``targets``, those of ``tempered_targets`` hold. ``tokenizer`` and ``cache`` are as in
-    ``token_counts_job``.
+    ``targets`` are as in ``sampling_rates``, ``tokenizer`` and ``cache`` as in ``token_counts_job``.
 
     A row's draw depends on its doc_id, its text and the seed alone: repeated rows stay or go
     together, and a task that runs again draws the same. Empty texts have no weight in the
@@ -122,9 +165,9 @@ def mixed(
     own = docs.toDF(*[f"d{i}" for i in range(len(docs.columns))])
     at = {c: F.col(f"d{docs.columns.index(c)}") for c in ("doc_id", "source", "lang", "text")}
     weights = written(spark, _prepared(spark, docs.select("source", "lang", "text"), tokenizer, cache), "mixing-weights")
-    rates = sampling_rates(weights, targets or tempered_targets(weights))
+    rates = sampling_rates(spark, weights, targets)
     marked = own.select("*", at["source"].alias("source"), at["lang"].alias("lang"), topic(F.coalesce(at["text"], F.lit(""))).alias("topic"))
-    drawn = with_rates(spark, marked, rates).where(uniform(seed, at["doc_id"], at["text"]) < F.col("rate"))
+    drawn = with_rates(marked, targets, rates).where(uniform(seed, at["doc_id"], at["text"]) < F.col("rate"))
     return drawn.select(*[F.col(f"d{i}").alias(n) for i, n in enumerate(docs.columns)])
 
 
@@ -133,5 +176,5 @@ def mixing_job(spark: SparkSession, root: str, seed: int = 5, tokenizer: str | N
     docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "source", "lang", "text")
     drawn = docs.withColumn("draw", uniform(seed, "doc_id", "text"))
     marked = written(spark, _prepared(spark, drawn, tokenizer, cache), "mixing-weights")
-    return with_rates(spark, marked, sampling_rates(marked, tempered_targets(marked))).select(
+    return with_rates(marked, TEMPERED, sampling_rates(spark, marked)).select(
         "doc_id", "source", "lang", "topic", "n_tokens", "rate", (F.col("draw") < F.col("rate")).alias("sampled"))

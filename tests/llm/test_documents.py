@@ -227,6 +227,18 @@ def test_mixing_weighs_tokens(spark, tmp_path):
     assert got == want and got[1] > got[0] and got[2] == 0
 
 
+@pytest.mark.parametrize("dense_cells", [mixing.DENSE_CELLS, 0])
+def test_every_small_source_has_its_own_target(spark, monkeypatch, dense_cells):
+    monkeypatch.setattr(mixing, "DENSE_CELLS", dense_cells)
+    sizes = {"hot": 1_000_000} | {f"small{i}": 10 * (i + 1) for i in range(150)}
+    docs = spark.createDataFrame([(s, lang, n) for s, n in sizes.items() for lang in ("en", "es")], "source string, lang string, n_tokens long")
+    targets = {"source": None, "lang": {"en": 0.6, "es": 0.4}}
+    rates = {(r.source, r.lang): r.rate for r in mixing.with_rates(docs, targets, mixing.sampling_rates(spark, docs, targets)).collect()}
+    for s, n in sizes.items():
+        assert rates[s, "en"] == pytest.approx((10 / n) ** (1 - mixing.POWER), rel=1e-6)
+        assert rates[s, "es"] == pytest.approx(rates[s, "en"] * 2 / 3, rel=1e-6)
+
+
 def test_empty_tables(spark, documents):
     none = documents(["x"]).where("doc_id < 0")
     bench = spark.createDataFrame([], "item_id string, text string")
