@@ -20,9 +20,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField
 
-from seastate.llm.columns import add_columns, encoded, roughly_in, written
-from seastate.llm.components import components
-from seastate.llm.shingles import Fingerprints, mixed
+from seastate.llm.columns import add_columns, encoded, written
+from seastate.llm.components import components, nearby
+from seastate.llm.shared_shingles import SetReader, similar
+from seastate.llm.shingles import Fingerprints, set_number, shingle_sets
 
 PERCENT = 80
 #: Counters for the lengths of inverted lists; shingles that share one get the sum of their lengths.
@@ -31,21 +32,10 @@ COUNTER_BITS = 16
 LEADERS, ROUNDS = 16, 2
 
 
-def _sets(texts: list[bytes], prints: Fingerprints) -> Iterator[np.ndarray]:
-    for t in texts:
-        s = np.sort(prints(t.lower().split()))  # much faster than np.unique
-        yield s[np.append(s[1:] != s[:-1], True)[: len(s)]]
-
-
 def _slots(shingles: np.ndarray) -> np.ndarray:
     return (shingles >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)
 
 
-def _node(shingles: np.ndarray) -> int:
-    """A number for the whole set; sets that differ agree with a probability of about 2**-64."""
-    return int(np.add.reduce(mixed(shingles, 1)).astype(np.int64)) if len(shingles) else 0
-
-
 def list_ranks(docs: DataFrame) -> np.ndarray:
     """The place of each counter among all, from those whose shingles occur least in the whole corpus."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -80,8 +70,8 @@ def with_short_lists(docs: DataFrame, ranks: np.ndarray, percent: int) -> DataFr
 
         def columns(texts):
             nodes, sizes, short = [], [], []
-            for s in _sets(texts, prints):
-                node = _node(s)
+            for s in shingle_sets(texts, prints):
+                node = set_number(s)
                 nodes.append(node)
                 sizes.append(len(s))
                 if node in seen or not len(s):
@@ -189,42 +179,6 @@ def _every_pair(lists: DataFrame, percent: int) -> DataFrame:
     return both.select(F.least("node_x", "node_y").alias("a"), F.greatest("node_x", "node_y").alias("b")).distinct()
 
 
-def _nearby_labels(links: DataFrame) -> DataFrame:
-    """``node`` and ``label``, the smallest node within some steps; nodes with one label are connected."""
-    both = links.union(links.select("b", "a")).toDF("node", "other").distinct()
-    near = both.groupBy("node").agg(F.least("node", F.min("other")).alias("label"))
-    of_other = near.toDF("other", "next")
-    wider = both.join(of_other, "other").groupBy("node").agg(F.min("next").alias("label"))
-    further = wider.toDF("label", "next")
-    return wider.join(further, "label").select("node", F.least("label", "next").alias("label"))
-
-
-def _probed(spark: SparkSession, docs: DataFrame, nodes: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose documents are similar, by binary search of one's shingles in the other's."""
-    ends = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct().join(nodes.select("node", "row"), "node")
-    ends = written(spark, ends, "join-ends")
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        prints = Fingerprints()
-        for b in batches:
-            sets = [s.tobytes() for s in _sets(encoded(b.column(1)), prints)]
-            yield pa.RecordBatch.from_arrays([b.column(0), pa.array(sets, pa.binary())], names=["row", "shingles"])
-
-    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            alike = []
-            for x, y in zip(b.column(2).to_pylist(), b.column(3).to_pylist()):
-                x, y = sorted((np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)), key=len)
-                both = int((y[np.minimum(np.searchsorted(y, x), len(y) - 1)] == x).sum())
-                alike.append(100 * both >= percent * (len(x) + len(y) - both))
-            yield b.select([0, 1]).filter(pa.array(alike, pa.bool_()))
-
-    texts = roughly_in(docs.select("row", "text"), "row", ends.select("row"), then=read, schema="row bigint, shingles binary")
-    sets = written(spark, ends.join(texts, "row").select("node", "shingles"), "join-sets")
-    side = lambda x: sets.select(F.col("node").alias(x), F.col("shingles").alias(f"of_{x}"))
-    return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "of_a", "of_b").mapInArrow(probe, "a bigint, b bigint").distinct()
-
-
 def _row_print(doc_id: Column | str, text: Column | str) -> Column:
     return F.xxhash64(doc_id, text)
 
@@ -239,9 +193,9 @@ def _rows_with_groups(spark: SparkSession, docs: DataFrame, percent: int) -> Dat
     lists = written(
         spark, postings.repartition("shingle").sortWithinPartitions("shingle", "node")
         .mapInArrow(_shared, "shingle bigint, node bigint, n bigint, place bigint"), "join-lists")
-    links = spark.createDataFrame([], "a bigint, b bigint")
+    links, sets = spark.createDataFrame([], "a bigint, b bigint"), SetReader(spark, docs, nodes)
     for turn in range(ROUNDS + 1):
-        known = lists.join(_nearby_labels(links), "node", "left").select(
+        known = lists.join(nearby(links), "node", "left").select(
             "shingle", "node", "n", F.coalesce("label", "node").alias("label"), "place")
         several = known.groupBy("shingle").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
         known = written(spark, known.join(several.select("shingle"), "shingle"), "join-open")
@@ -252,7 +206,7 @@ def _rows_with_groups(spark: SparkSession, docs: DataFrame, percent: int) -> Dat
         else:
             candidates = _every_pair(known, percent)
         candidates = written(spark, candidates, "join-pairs")
-        links = links.union(written(spark, _probed(spark, docs, nodes, candidates, percent), "join-links"))
+        links = links.union(written(spark, similar(candidates, sets.of(candidates), percent), "join-links"))
     labels = components(spark, links)
     least = (
         nodes.join(labels, "node", "left").select("node", "first", F.coalesce("label", "node").alias("label"))

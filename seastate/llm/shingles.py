@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 
 WORDS = 5
@@ -46,3 +48,15 @@ class Fingerprints:
         k = min(self.words, len(words))
         starts, ends = starts[: len(words) - k + 1], ends[k - 1 :]
         return mixed((sums[ends] - sums[starts]) * self.inverses[starts])
+
+
+def shingle_sets(texts: list[bytes], prints: Fingerprints) -> Iterator[np.ndarray]:
+    """The distinct shingles of each text in ascending order, with A-Z as a-z; words end at white space."""
+    for t in texts:
+        s = np.sort(prints(t.lower().split()))  # much faster than np.unique
+        yield s[np.append(s[1:] != s[:-1], True)[: len(s)]]
+
+
+def set_number(shingles: np.ndarray) -> int:
+    """A number for the whole set; sets that differ agree with a probability of about 2**-64."""
+    return int(np.add.reduce(mixed(shingles, 1)).astype(np.int64)) if len(shingles) else 0

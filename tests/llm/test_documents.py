@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from seastate.llm import contamination, line_chunks, mixing, ngram_join, passages, quality, sharding, token_counts
+from seastate.llm import contamination, line_chunks, minhash, mixing, ngram_join, passages, quality, sharding, token_counts
 
 LETTERS = "abcdefghijklmnopqrstuvwxyz"
 
@@ -54,11 +54,11 @@ def test_contamination_matches_brute_force(spark, documents, odd_texts):
     assert clean.columns == docs.columns and clean.count() == sum(not r.passages for r in got)
 
 
-def components_by_force(rows):
+def components_by_force(rows, words=5):
     sets = []
     for d, t in rows:
         w = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
-        sets.append({tuple(w[i : i + 5]) for i in range(max(1, len(w) - 4))} if w else set())
+        sets.append({tuple(w[i : i + words]) for i in range(max(1, len(w) - words + 1))} if w else set())
     label = list(range(len(rows)))
     changed = True
     while changed:
@@ -86,6 +86,31 @@ def test_ngram_join_matches_brute_force(spark, documents, odd_texts):
     assert kept.columns == docs.columns and kept.where("doc_id = 1").count() == 0 and kept.where("doc_id = 4").count() == 1
 
 
+def near_copies(n, edits, seed):
+    """``n`` versions of one text that differ in ``edits`` words each."""
+    base, draw = prose(100, seed).split(), random.Random(seed)
+    return [" ".join(f"w{i}" if k in changed else w for k, w in enumerate(base)) for i in range(n) for changed in [draw.sample(range(100), edits)]]
+
+
+@pytest.mark.parametrize("rounds", [minhash.ROUNDS, 0])  # with none, all pairs come from the comparison in blocks
+def test_minhash_matches_brute_force(spark, documents, odd_texts, monkeypatch, rounds):
+    monkeypatch.setattr(minhash, "ROUNDS", rounds)
+    monkeypatch.setattr(minhash, "BLOCK", 16)
+    docs = documents([*odd_texts, *near_copies(60, 5, 31), *near_copies(60, 3, 32), *near_copies(20, 20, 33), "a b", "A  b", "b a"])
+    got = minhash.near_duplicates(spark, docs)
+    assert Counter(map(tuple, got.collect())) == components_by_force([(r.doc_id, r.text) for r in docs.collect()], words=2)
+
+
+def test_packed_minima_estimate_similarity():
+    draw = np.random.default_rng(4)
+    for shared in (100, 500, 800):
+        sets = [np.concatenate([s, t]) for s in [draw.integers(0, 1 << 64, shared, np.uint64)] for t in draw.integers(0, 1 << 64, (2, (1000 - shared) // 2), np.uint64)]
+        x, y = (minhash.packed_bits(minhash.minima(s)).view(np.uint64) for s in sets)
+        nibbles = [(int(a) >> k & 15) == (int(b) >> k & 15) for a, b in zip(x, y) for k in range(0, 64, 4)]
+        assert abs((np.mean(nibbles) - 1 / 16) / (15 / 16) - shared / 1000) < 0.2
+    assert minhash.least_equal(80) < 0.8 * minhash.HASHES
+
+
 def test_one_row_stays_of_a_document_delivered_twice(spark, documents):
     alone, copied, other = prose(30, 21), prose(30, 22), prose(30, 23)
     docs = documents([(1, alone), (1, alone), (2, copied), (2, copied), (3, copied), (3, other), (None, alone), (4, None), (4, None)])
@@ -243,7 +268,7 @@ def test_empty_tables(spark, documents):
     none = documents(["x"]).where("doc_id < 0")
     bench = spark.createDataFrame([], "item_id string, text string")
     for result in (
-        contamination.find_contamination(spark, none, bench), ngram_join.near_duplicates(spark, none), quality.quality_verdicts(spark, none),
+        contamination.find_contamination(spark, none, bench), ngram_join.near_duplicates(spark, none), minhash.near_duplicates(spark, none), quality.quality_verdicts(spark, none),
         quality.keep_good(spark, none), line_chunks.without_repeated_chunks(none), passages.repeated_passages(spark, none),
         sharding.shuffled_into_shards(spark, none), mixing.mixed(spark, none),
     ):
