@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seastate.llm.columns import written
+from seastate.operators.ranking import numbered
 
 FANOUT = 8
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
@@ -39,31 +40,6 @@ def _digest_of(joined: Column) -> Column:
     return F.unhex(F.sha2(as_text(joined), 256))
 
 
-def _numbered(spark: SparkSession, rows: DataFrame, group: Sequence[str], order: Sequence[str], ties: Sequence[str] = ()) -> DataFrame:
-    """``rows`` with ``_group`` (a number for each group), ``_at`` (the place in it, from 0) and ``_size``.
-
-    Rows are dealt by ranges of ``order``, so ``ties`` needn't be known yet, and numbered within each; the number of rows in each range, one figure
-    for each partition, gives the places in the whole table. No task sees more than its range, so a
-    language may hold any share of the rows.
-    """
-    keys = [F.col(c).asc_nulls_first() for c in (*group, *order)]
-    ranged = rows.repartitionByRange(*keys).sortWithinPartitions(*keys, *ties).withColumn("_id", F.monotonically_increasing_id())
-    ranged = written(spark, ranged, "manifest-rows")
-    part, local = F.shiftright("_id", 33), F.col("_id").bitwiseAND(F.lit((1 << 33) - 1))
-    before, starts = 0, []
-    for p, n in sorted(map(tuple, ranged.groupBy(part.alias("p")).agg(F.count("*")).collect())):
-        starts.append((p, before))
-        before += n
-    starts = F.broadcast(spark.createDataFrame(starts, "_part bigint, _before bigint"))  # one row for each partition
-    placed = ranged.join(starts, part == F.col("_part")).withColumn("_place", F.col("_before") + local).drop("_id", "_part", "_before")
-    first = written(spark, placed.groupBy(*[F.col(c).alias(f"_of_{c}") for c in group]).agg(
-        F.min("_place").alias("_group"), F.count("*").alias("_size")), "manifest-groups")
-    same = F.lit(True)
-    for c in group:
-        same = same & F.col(c).eqNullSafe(F.col(f"_of_{c}"))
-    return placed.join(first, same).withColumn("_at", F.col("_place") - F.col("_group")).drop("_place", *[f"_of_{c}" for c in group])
-
-
 def _parents(nodes: DataFrame) -> DataFrame:
     """The next level: the digests of each run's children one after another, and the digest of them all.
 
@@ -116,7 +92,7 @@ def with_proofs(spark: SparkSession, rows: DataFrame, leaf: str, group: str, ord
     rows are leaves of their own next to each other and the order of delivery doesn't matter. An
     empty table gives an empty one.
     """
-    leaves = _numbered(spark, rows.withColumn("_digest", F.col(leaf)), [group], order, ["_digest"])
+    leaves = numbered(spark, rows.withColumn("_digest", F.col(leaf)), [group], order, ["_digest"])
     names = leaves.where("_at = 0").select(F.col("_group").alias("_of"), F.col(group).alias("_name"))
 
     def root_of(tops: DataFrame) -> DataFrame:
@@ -124,7 +100,7 @@ def with_proofs(spark: SparkSession, rows: DataFrame, leaf: str, group: str, ord
 
     def join_groups(tops: DataFrame) -> DataFrame:
         own = tops.join(names, F.col("_group") == F.col("_of")).select(F.lit(0).alias("_all"), "_name", "_of", "_digest")
-        tree = _tree(spark, _numbered(spark, own, ["_all"], ["_name"]), root_of)
+        tree = _tree(spark, numbered(spark, own, ["_all"], ["_name"]), root_of)
         above = tree.select("_of", F.struct(F.col("_digest").alias("sub"), F.col("_top").alias("all")).alias("_top"), "_path")
         return tops.join(above, F.col("_group") == F.col("_of")).drop("_of")
 
