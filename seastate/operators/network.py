@@ -82,27 +82,39 @@ def init_network(n_features: int, widths: Sequence[int], head: int, seed: int,
                    tuple(features))
 
 
-def forward(net: Network, x: np.ndarray, keep: bool = False):
-    """Predictions for ``x`` of shape (n, F); with ``keep`` also the pre-activations."""
+def dropout_masks(net: Network, n: int, rates: Sequence[float], rng: np.random.Generator) -> list[np.ndarray]:
+    """Per shared layer: 0 for each dropped activation of ``n`` rows, else what makes up for the dropped ones."""
+    return [
+        (rng.random((n, net.n_features, w.shape[1])) >= rate) / (1.0 - rate)
+        for w, rate in zip(net.shared_w, rates, strict=True)]
+
+
+def forward(net: Network, x: np.ndarray, keep: bool = False, masks: Sequence[np.ndarray] = ()):
+    """Predictions for ``x`` of shape (n, F); with ``keep`` also what :func:`backward` needs.
+
+    ``masks`` multiply the activations of the shared layers in training.
+    """
     n = x.shape[0]
     h = x[:, :, None]
     pres = []
-    for w, b in zip(net.shared_w, net.shared_b):
+    for k, (w, b) in enumerate(zip(net.shared_w, net.shared_b)):
         pre = h @ w + b
         pres.append(pre)
         h = np.maximum(pre, 0.0)
+        if masks:
+            h = h * masks[k]
     z = h.reshape(n, -1)
     pd_ = z @ net.wd + net.bd
     d = np.maximum(pd_, 0.0)
     y = (d @ net.wo + net.bo)[:, 0]
     if keep:
-        return y, (x, pres, z, pd_, d)
+        return y, (x, pres, z, pd_, d, masks)
     return y
 
 
 def backward(net: Network, cache, dy: np.ndarray, want_params: bool = True):
     """Gradients of ``sum(dy * y)``: (parameter gradients or None, input gradient)."""
-    x, pres, z, pd_, d = cache
+    x, pres, z, pd_, d, masks = cache
     n, nf = x.shape
     g_wo = d.T @ dy[:, None] if want_params else None
     g_bo = np.array([dy.sum()]) if want_params else None
@@ -114,9 +126,9 @@ def backward(net: Network, cache, dy: np.ndarray, want_params: bool = True):
     dh = dz.reshape(n, nf, -1)
     gw, gb = [], []
     for k in range(len(net.shared_w) - 1, -1, -1):
-        dpre = dh * (pres[k] > 0)
+        dpre = dh * (pres[k] > 0) * (masks[k] if masks else 1.0)
         if want_params:
-            prev = x[:, :, None] if k == 0 else np.maximum(pres[k - 1], 0.0)
+            prev = x[:, :, None] if k == 0 else np.maximum(pres[k - 1], 0.0) * (masks[k - 1] if masks else 1.0)
             gw.append(np.einsum("nfi,nfo->io", prev, dpre))
             gb.append(dpre.sum((0, 1)))
         dh = dpre @ net.shared_w[k].T
@@ -126,14 +138,14 @@ def backward(net: Network, cache, dy: np.ndarray, want_params: bool = True):
     return [*gw[::-1], *gb[::-1], g_wd, g_bd, g_wo, g_bo], dx
 
 
-def _rows_per_chunk(net: Network, points: int = 1) -> int:
+def rows_per_chunk(net: Network, points: int = 1) -> int:
     width = max(max(w.shape[1] for w in net.shared_w), 1)
     per_row = net.n_features * width * (len(net.shared_w) + 1) * points + net.wd.shape[1] * points
     return max(1, ACTIVATION_BUDGET // max(per_row, 1))
 
 
 def predict_array(net: Network, x: np.ndarray) -> np.ndarray:
-    step = _rows_per_chunk(net)
+    step = rows_per_chunk(net)
     return np.concatenate([forward(net, x[i:i + step]) for i in range(0, len(x), step)]) if len(x) else np.zeros(0)
 
 
@@ -145,7 +157,7 @@ def integrated_gradients(net: Network, x: np.ndarray, steps: int = 50) -> np.nda
     if len(x) == 0:
         return np.zeros_like(x)
     alphas = np.arange(steps + 1) / steps
-    step = _rows_per_chunk(net, steps + 1)
+    step = rows_per_chunk(net, steps + 1)
     out = []
     for i in range(0, len(x), step):
         xb = x[i:i + step]

@@ -8,8 +8,6 @@ the dense head and ``wo``/``bo`` the output unit.
 
 from __future__ import annotations
 
-import re
-
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -96,9 +94,5 @@ def save_network(spark: SparkSession, net: Network, run_id: int, path: str) -> N
 
 
 def read_saved(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select("run_id", "tensor", "i", "j", "value")
-
-
-def tensor_order(name: str) -> tuple:
-    m = re.match(r"([a-z_]+)(\d*)", name)
-    return (m.group(1), int(m.group(2) or 0)) if m else (name, 0)
+    """The saved networks in a folder, in the layout of the parameter table."""
+    return spark.read.schema(PARAM_SCHEMA).parquet(path).select("run_id", "tensor", "i", "j", "value")

@@ -112,3 +112,41 @@ def test_restart_after_stops_during_writes(spark):
     again = train(spark, fit.limit(0), val.limit(0), 3, [4], 8, state_dir=d, **kw)
     assert [h[0] for h in again.history] == [1, 2, 3]
     assert np.allclose(whole.best_params, again.best_params)
+
+
+def test_dropout_gradients_match_differences():
+    from seastate.operators.network import backward, dropout_masks, forward, init_network
+    rng = np.random.default_rng(0)
+    net, x = init_network(3, [4, 5], 6, 1), rng.normal(size=(7, 3))
+    net = net.unflat(net.flat() + rng.normal(scale=0.1, size=len(net.flat())))  # no unit sits exactly at 0
+    masks = dropout_masks(net, 7, (0.2, 0.5), rng)
+    assert set(np.unique(masks[1])) <= {0.0, 2.0}
+    _, cache = forward(net, x, keep=True, masks=masks)
+    grads = np.concatenate([g.ravel() for g in backward(net, cache, np.ones(7))[0]])
+    flat = net.flat()
+    for i in range(0, len(flat), 7):
+        step = np.zeros_like(flat)
+        step[i] = 1e-6
+        slope = (forward(net.unflat(flat + step), x, masks=masks).sum() - forward(net.unflat(flat - step), x, masks=masks).sum()) / 2e-6
+        assert abs(slope - grads[i]) < 1e-5
+
+
+def test_reloaded_model_has_the_runs_shape_and_beats_the_mean(spark, sf001):
+    from seastate.operators.training import evaluate
+    from seastate.plans.modelprep import model_inputs, standardize_fit_job, with_validation_roles
+    from seastate.sources.model_store import load_network, read_saved
+    from seastate.sources.tables import run_settings
+    place = work_path(spark, "named-models")
+    got = T.train_and_reload_model_job(spark, sf001, model_dir=place)
+    s = run_settings(spark, sf001, 102)
+    n, (a, b), h = len(s.features), s.widths, s.head_width
+    sizes = {"x_mean": n, "x_scale": n, "w0": a, "b0": a, "w1": a * b, "b1": b, "wd": n * b * h, "bd": h, "wo": h, "bo": 1}
+    assert {r.tensor: r["count"] for r in got.groupBy("tensor").count().collect()} == sizes
+    fitted = {r.position: (r["mean"], r.scale) for r in standardize_fit_job(spark, sf001).where("run_id = 102").collect()}
+    net = load_network(read_saved(spark, place), 102, s.features)  # as a second job does
+    assert np.allclose(net.x_mean, [fitted[i][0] for i in range(n)]) and np.allclose(net.x_scale, [fitted[i][1] for i in range(n)])
+    stats = {f: (net.x_mean[i], net.x_scale[i]) for i, f in enumerate(s.features)}
+    roles = with_validation_roles(model_inputs(spark, sf001, s, stats), s)
+    mean = roles.where("role = 'fit'").agg(F.avg("_y")).first()[0]
+    check = roles.where("role = 'validate'")
+    assert evaluate(check, net)[0] < check.agg(F.avg((F.col("_y") - mean) ** 2)).first()[0]
