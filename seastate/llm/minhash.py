@@ -200,13 +200,15 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, percent: int = PERCENT
     links, sets = spark.createDataFrame([], "a bigint, b bigint"), SetReader(spark, docs, nodes, WORDS)
     checked = links
     for turn in range(ROUNDS + 1):
-        known = keys.join(nearby(links), "node", "left").select("key", "node", F.coalesce("label", "node").alias("label"))
-        unsettled = known.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("key")
-        known = written(spark, known.join(unsettled, "key"), "minhash-open")
+        known = keys.withColumn("label", F.col("node"))
+        if turn:
+            known = keys.join(nearby(links), "node", "left").withColumn("label", F.coalesce("label", "node"))
+            several = known.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
+            known = written(spark, known.join(several.select("key"), "key"), "minhash-open")
         pairs = _likely(_with_one(known, turn), nodes, percent) if turn < ROUNDS else _all_within(known, nodes, percent)
         pairs = written(spark, pairs.join(checked, ["a", "b"], "left_anti"), "minhash-pairs")
         checked = checked.union(pairs)
-        links = links.union(written(spark, similar(pairs, sets.of(pairs), percent), "minhash-links"))
+        links = links.union(written(spark, similar(spark, pairs, sets.of(pairs), percent), "minhash-links"))
     labels = nodes.select("node", "least_id").join(components(spark, links), "node", "left").withColumn("label", F.coalesce("label", "node"))
     least = labels.groupBy("label").agg(F.min("least_id").alias("component"))
     of_node = labels.join(least, "label").select(F.col("node").alias("of"), "component")

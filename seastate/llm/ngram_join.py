@@ -28,8 +28,9 @@ from seastate.llm.shingles import Fingerprints, set_number, shingle_sets
 PERCENT = 80
 #: Counters for the lengths of inverted lists; shingles that share one get the sum of their lengths.
 COUNTER_BITS = 16
-#: In each of the first rounds, the documents of a list are compared with so many of its members.
-LEADERS, ROUNDS = 16, 2
+#: In each of the first rounds, the documents of a list are compared with so many of its members. More of
+#: them connect large groups sooner, but most lists belong to passages in texts that aren't similar.
+LEADERS, ROUNDS = 2, 1
 
 
 def _slots(shingles: np.ndarray) -> np.ndarray:
@@ -195,10 +196,12 @@ def _rows_with_groups(spark: SparkSession, docs: DataFrame, percent: int) -> Dat
         .mapInArrow(_shared, "shingle bigint, node bigint, n bigint, place bigint"), "join-lists")
     links, sets = spark.createDataFrame([], "a bigint, b bigint"), SetReader(spark, docs, nodes)
     for turn in range(ROUNDS + 1):
-        known = lists.join(nearby(links), "node", "left").select(
-            "shingle", "node", "n", F.coalesce("label", "node").alias("label"), "place")
-        several = known.groupBy("shingle").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
-        known = written(spark, known.join(several.select("shingle"), "shingle"), "join-open")
+        known = lists.withColumn("label", F.col("node"))
+        if turn:
+            known = lists.join(nearby(links), "node", "left").withColumn("label", F.coalesce("label", "node"))
+            several = known.groupBy("shingle").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
+            known = written(spark, known.join(several.select("shingle"), "shingle"), "join-open")
+        known = known.select("shingle", "node", "n", "label", "place")
         if turn < ROUNDS:
             candidates = _candidates(
                 known.repartition("shingle").sortWithinPartitions("shingle", F.xxhash64(F.lit(turn), "node"))
@@ -206,7 +209,7 @@ def _rows_with_groups(spark: SparkSession, docs: DataFrame, percent: int) -> Dat
         else:
             candidates = _every_pair(known, percent)
         candidates = written(spark, candidates, "join-pairs")
-        links = links.union(written(spark, similar(candidates, sets.of(candidates), percent), "join-links"))
+        links = links.union(written(spark, similar(spark, candidates, sets.of(candidates), percent), "join-links"))
     labels = components(spark, links)
     least = (
         nodes.join(labels, "node", "left").select("node", "first", F.coalesce("label", "node").alias("label"))

@@ -12,6 +12,16 @@ from pyspark.sql import functions as F
 from seastate.llm.columns import encoded, roughly_in, written
 from seastate.llm.shingles import WORDS, Fingerprints, shingle_sets
 
+#: Bits of the map that stands for a set in the first comparison.
+MAP_BITS = 2048
+
+
+def bit_map(shingles: np.ndarray) -> bytes:
+    """A bit for each remainder that occurs among the shingles."""
+    bits = np.zeros(MAP_BITS, np.uint8)
+    bits[shingles & np.uint64(MAP_BITS - 1)] = 1
+    return np.packbits(bits).tobytes()
+
 
 class SetReader:
     """The shingle sets of the documents that pairs name; each is made from its text once and kept.
@@ -21,10 +31,10 @@ class SetReader:
 
     def __init__(self, spark: SparkSession, docs: DataFrame, nodes: DataFrame, words: int = WORDS):
         self.spark, self.docs, self.nodes, self.words = spark, docs.select("row", "text"), nodes.select("node", "row"), words
-        self.known = spark.createDataFrame([], "node bigint, shingles binary")
+        self.known = spark.createDataFrame([], "node bigint, n bigint, bits binary, shingles binary")
 
     def of(self, pairs: DataFrame) -> DataFrame:
-        """``node`` and ``shingles`` of at least the documents in ``pairs`` (a, b)."""
+        """``node``, ``n``, ``bits`` and ``shingles`` of at least the documents in ``pairs`` (a, b)."""
         ends = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
         new = written(self.spark, ends.join(self.known.select("node"), "node", "left_anti").join(self.nodes, "node"), "set-ends")
         words = self.words
@@ -32,16 +42,44 @@ class SetReader:
         def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             prints = Fingerprints(words)
             for b in batches:
-                sets = [s.tobytes() for s in shingle_sets(encoded(b.column(1)), prints)]
-                yield pa.RecordBatch.from_arrays([b.column(0), pa.array(sets, pa.binary())], names=["row", "shingles"])
+                sets = list(shingle_sets(encoded(b.column(1)), prints))
+                columns = [b.column(0), pa.array(map(len, sets), pa.int64()), *[pa.array(map(f, sets), pa.binary()) for f in (bit_map, np.ndarray.tobytes)]]
+                yield pa.RecordBatch.from_arrays(columns, names=["row", "n", "bits", "shingles"])
 
-        texts = roughly_in(self.docs, "row", new.select("row"), then=read, schema="row bigint, shingles binary")
-        self.known = self.known.union(written(self.spark, new.join(texts, "row").select("node", "shingles").dropDuplicates(["node"]), "sets"))
+        texts = roughly_in(self.docs, "row", new.select("row"), then=read, schema="row bigint, n bigint, bits binary, shingles binary")
+        self.known = self.known.union(written(self.spark, new.join(texts, "row").select("node", "n", "bits", "shingles"), "sets"))
         return self.known
 
 
-def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) that share at least ``percent`` of the shingles of both, by binary search of one's in the other's."""
+def _sides(pairs: DataFrame, sets: DataFrame, *columns: str) -> DataFrame:
+    for x in ("a", "b"):
+        pairs = pairs.join(sets.select(F.col("node").alias(x), *[F.col(c).alias(f"{c}_{x}") for c in columns]), x)
+    return pairs.select("a", "b", *[f"{c}_{x}" for x in ("a", "b") for c in columns])
+
+
+def _possible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose bit maps leave room for the similarity.
+
+    Each bit that only one set has stands for a shingle at least that the other lacks.
+    """
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        maps = lambda column: np.frombuffer(b"".join(column.to_pylist()), np.uint64).reshape(len(column), -1)
+        for b in batches:
+            x, y = maps(b.column(3)), maps(b.column(5))
+            n, m = b.column(2).to_numpy(), b.column(4).to_numpy()
+            lacking = lambda own, other: np.bitwise_count(own & ~other).sum(1, dtype=np.int64)
+            most = np.minimum(n - lacking(x, y), m - lacking(y, x))
+            yield b.select([0, 1]).filter(pa.array(100 * most >= percent * (n + m - most)))
+
+    return _sides(pairs, sets, "n", "bits").mapInArrow(compare, "a bigint, b bigint")
+
+
+def similar(spark: SparkSession, pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The distinct ``pairs`` (a, b) that share at least ``percent`` of the shingles of both.
+
+    Bit maps rule most of the others out, so that whole sets travel only for pairs that are likely
+    similar. Those are compared by binary search of one set in the other.
+    """
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             alike = []
@@ -51,5 +89,5 @@ def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 alike.append(100 * both >= percent * (len(x) + len(y) - both))
             yield b.select([0, 1]).filter(pa.array(alike, pa.bool_()))
 
-    side = lambda x: sets.select(F.col("node").alias(x), F.col("shingles").alias(f"of_{x}"))
-    return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "of_a", "of_b").mapInArrow(probe, "a bigint, b bigint").distinct()
+    possible = written(spark, _possible(pairs, sets, percent), "possible-pairs")
+    return _sides(possible, sets, "shingles").mapInArrow(probe, "a bigint, b bigint")
