@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from seastate.session import work_path
 
 CACHE_SCHEMA = "content binary, tokenizer string, n_tokens bigint"
-#: Distinct words whose counts a task remembers before it starts afresh.
+#: Distinct words whose counts a Python worker remembers before it starts afresh.
 WORD_MEMORY = 500_000
 
 
@@ -95,11 +95,14 @@ def counts_by_content(spark: SparkSession, docs: DataFrame, definition: str, cac
         .join(stored(), "content", "left_anti")
         .dropDuplicates(["content"])
     )
-    shared = spark.sparkContext.broadcast(definition)
+    shared = spark.sparkContext.broadcast({"definition": definition})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core
-        count = token_counter(shared.value)
+        kept = shared.value  # stays in the Python worker, and with it the words that earlier tasks counted
+        if "counter" not in kept:
+            kept["counter"] = token_counter(kept["definition"])
+        count = kept["counter"]
         for b in batches:
             n = count(b.column(1).to_pylist())
             yield pa.RecordBatch.from_arrays(
