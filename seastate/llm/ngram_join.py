@@ -28,9 +28,9 @@ from seastate.llm.shingles import Fingerprints, set_number, shingle_sets
 PERCENT = 80
 #: Counters for the lengths of inverted lists; shingles that share one get the sum of their lengths.
 COUNTER_BITS = 16
-#: In each of the first rounds, the documents of a list are compared with so many of its members. More of
-#: them connect large groups sooner, but most lists belong to passages in texts that aren't similar.
-LEADERS, ROUNDS = 2, 1
+#: In each of the first rounds, the documents of a list are compared with so many of its members. With
+#: fewer of them, large groups of near copies stay apart and leave far more pairs to the last round.
+LEADERS, ROUNDS = 16, 1
 
 
 def _slots(shingles: np.ndarray) -> np.ndarray:
@@ -114,7 +114,7 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _batch(held, names)
 
 
-def _with_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def with_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Of rows (shingle, node, n, label, place) in list order, each node with the first LEADERS of its list.
 
     Pairs with the same label are connected already and left out.
@@ -205,7 +205,7 @@ def _rows_with_groups(spark: SparkSession, docs: DataFrame, percent: int) -> Dat
         if turn < ROUNDS:
             candidates = _candidates(
                 known.repartition("shingle").sortWithinPartitions("shingle", F.xxhash64(F.lit(turn), "node"))
-                .mapInArrow(_with_leaders, "a bigint, n_a bigint, b bigint, n_b bigint"), percent)
+                .mapInArrow(with_leaders, "a bigint, n_a bigint, b bigint, n_b bigint"), percent)
         else:
             candidates = _every_pair(known, percent)
         candidates = written(spark, candidates, "join-pairs")
