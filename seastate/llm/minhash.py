@@ -7,7 +7,7 @@ many of them agree, less those that agree by chance, estimates the similarity of
 Pairs that may be similar enough are confirmed on their full shingle sets.
 
 Documents with equal sets count once. In a large group of near copies all members are first compared
-with one of them, then with others; what is connected needs no comparison any more. The documents
+with a few of them; what is connected needs no comparison any more. The documents
 that are left with a key in common are all compared, by their packed bits and in blocks, so that
 neither a task nor a table holds more than the key's unconnected documents call for.
 """
@@ -25,6 +25,7 @@ from pyspark.sql.types import ArrayType, LongType, StructField
 
 from seastate.llm.columns import add_columns, written
 from seastate.llm.components import components, nearby
+from seastate.llm.ngram_join import with_leaders
 from seastate.llm.shared_shingles import SetReader, similar
 from seastate.llm.shingles import Fingerprints, mixed, set_number, shingle_sets
 
@@ -36,8 +37,8 @@ HASHES = BANDS * ROWS
 BITS, PACKED = 4, 16
 #: Standard deviations by which an estimate may fall short of the limit.
 SLACK = 6.0
-#: Rounds in which a key's documents are compared with one of them, before the rest is compared in blocks.
-ROUNDS, BLOCK = 3, 512
+#: Rounds in which a key's documents are compared with a few of them, before the rest is compared in blocks.
+ROUNDS, BLOCK = 1, 512
 
 _draw = np.random.default_rng(13)
 _FACTORS = _draw.integers(0, 1 << 32, (HASHES, 1), np.uint32) | np.uint32(1)
@@ -122,15 +123,14 @@ def _likely(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     return both.where(_sizes_fit(percent) & (equal_minima("bits_a", "bits_b") >= least_equal(percent))).select("a", "b")
 
 
-def _with_one(keys: DataFrame, turn: int) -> DataFrame:
-    """Each document of a key with the one that comes first in this round's order, unless they are connected.
+def _with_first(keys: DataFrame, turn: int) -> DataFrame:
+    """Each document of a key with those that come first in this round's order, unless they are connected.
 
-    The order is the same for all keys, so two documents with many keys in common meet the same third.
+    The order is the same for all keys, so two documents with many keys in common meet the same others.
     """
-    order = F.struct(F.xxhash64(F.lit(turn), "node").alias("order"), F.col("node").alias("first"), F.col("label").alias("group"))
-    first = keys.groupBy("key").agg(F.min(order).alias("_first")).select("key", "_first.first", "_first.group")
-    pairs = keys.join(first, "key").where("label != group")
-    return pairs.select(F.least("node", "first").alias("a"), F.greatest("node", "first").alias("b")).distinct()
+    rows = keys.select("key", "node", F.lit(0).cast("long").alias("n"), "label", F.lit(0).cast("long").alias("place"))
+    dealt = rows.repartition("key").sortWithinPartitions("key", F.xxhash64(F.lit(turn), "node"))
+    return dealt.mapInArrow(with_leaders, "a bigint, n_a bigint, b bigint, n_b bigint").select("a", "b").distinct()
 
 
 def _all_within(keys: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
@@ -205,7 +205,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, percent: int = PERCENT
             known = keys.join(nearby(links), "node", "left").withColumn("label", F.coalesce("label", "node"))
             several = known.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
             known = written(spark, known.join(several.select("key"), "key"), "minhash-open")
-        pairs = _likely(_with_one(known, turn), nodes, percent) if turn < ROUNDS else _all_within(known, nodes, percent)
+        pairs = _likely(_with_first(known, turn), nodes, percent) if turn < ROUNDS else _all_within(known, nodes, percent)
         pairs = written(spark, pairs.join(checked, ["a", "b"], "left_anti"), "minhash-pairs")
         checked = checked.union(pairs)
         links = links.union(written(spark, similar(spark, pairs, sets.of(pairs), percent), "minhash-links"))
