@@ -177,6 +177,35 @@ def test_short_repeated_blocks_are_removed_whole(spark, documents):
     assert got[81].text == blanks and got[82].text == "x\n\n\ny"
 
 
+def without_repeats_by_force(texts):
+    """Each text without the pairs of lines that occurred before; blank lines inside what is removed go too."""
+    first, out = {}, []
+    for d, text in enumerate(texts):
+        lines = text.split("\n")
+        at = [i for i, x in enumerate(lines) if x.strip()]
+        gone = set()
+        for i in range(len(at) - 1):
+            doc, start = first.setdefault((lines[at[i]], lines[at[i + 1]]), (d, i))
+            if (doc, start) != (d, i):
+                gone |= {i + 1} if (doc, start + 1) == (d, i) else {i, i + 1}
+        between = {k for i in gone if i + 1 in gone for k in range(at[i], at[i + 1])}
+        out.append("\n".join(x for i, x in enumerate(lines) if i not in between | {at[g] for g in gone}))
+    return out
+
+
+def test_repeated_blocks_match_brute_force(spark, documents):
+    draw = random.Random(7)
+    pool = [prose(3, 900 + i) for i in range(40)] + ["", " \r", "\t"]
+    blocks = [[draw.choice(pool) for _ in range(draw.randint(2, 12))] for _ in range(25)]
+    texts = ["\n".join(line for _ in range(draw.randint(0, 6)) for line in [*draw.choice(blocks), prose(3, draw.random())]) for _ in range(80)]
+    texts += ["Where?\n\nYes.\n\nWho is it?\n\nYes.\n\nIt was dark.", "One.\r\n\r\nTwo.\r\n\r\nOne.\r\n\r\nThree.", "\n".join(["same"] * 7)]
+    texts.append("\n".join(prose(2, i) for i in range(20_000, 26_000)))
+    texts.append("new\n" + texts[-1] + "\nlast")
+    got = {r.doc_id: r for r in line_chunks.without_repeated_chunks(documents(texts)).collect()}
+    assert [got[i].text for i in range(len(texts))] == without_repeats_by_force(texts)
+    assert got[80].text == texts[80] and got[81].text == texts[81] and got[84].text == "new\nlast"
+
+
 def test_passages_find_what_documents_share(spark, documents, odd_texts):
     docs = documents(odd_texts)
     got = passages.repeated_passages(spark, docs)
