@@ -8,8 +8,8 @@ Pairs that may be similar enough are confirmed on their full shingle sets.
 
 Documents with equal sets count once. In a large group of near copies all members are first compared
 with a few of them; what is connected needs no comparison any more. The documents
-that are left with a key in common are all compared, by their packed bits and in blocks, so that
-neither a task nor a table holds more than the key's unconnected documents call for.
+that are left with a key in common are all compared in blocks, by their packed bits and then by a bit map of
+their shingles, so that only pairs leave a block that are very likely similar.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from pyspark.sql.types import ArrayType, LongType, StructField
 from seastate.llm.columns import add_columns, written
 from seastate.llm.components import components, nearby
 from seastate.llm.ngram_join import with_leaders
-from seastate.llm.shared_shingles import SetReader, similar
+from seastate.llm.shared_shingles import MAP_BITS, SetReader, bit_map, room_for, similar
 from seastate.llm.shingles import Fingerprints, mixed, set_number, shingle_sets
 
 WORDS, PERCENT = 2, 80
@@ -87,9 +87,9 @@ def equal_minima(x: str, y: str) -> Column:
 
 
 def with_sketches(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``node``, ``n``, ``bands`` and ``bits`` in place of its text.
+    """``docs`` with ``node``, ``n``, ``bands``, ``bits`` and ``map`` in place of its text.
 
-    A task gives the bands and bits of equal documents once.
+    A task gives the last three for equal documents once.
     """
     def start():
         prints, seen = Fingerprints(WORDS), set()
@@ -99,16 +99,16 @@ def with_sketches(docs: DataFrame) -> DataFrame:
             for s in shingle_sets(texts, prints):
                 node = set_number(s)
                 if node in seen or not len(s):
-                    out.append((node, len(s), None, None))
+                    out.append((node, len(s), None, None, None))
                     continue
                 seen.add(node)
                 least = minima(s)
-                out.append((node, len(s), band_keys(least), packed_bits(least)))
-            return [list(c) for c in zip(*out)] or [[]] * 4
+                out.append((node, len(s), band_keys(least), packed_bits(least), np.frombuffer(bit_map(s), np.int64)))
+            return [list(c) for c in zip(*out)] or [[]] * 5
         return columns
 
     longs = ArrayType(LongType())
-    fields = [StructField("node", LongType()), StructField("n", LongType()), StructField("bands", longs), StructField("bits", longs)]
+    fields = [StructField("node", LongType()), StructField("n", LongType()), *[StructField(c, longs) for c in ("bands", "bits", "map")]]
     return add_columns(docs, "text", fields, start).drop("text")
 
 
@@ -134,17 +134,17 @@ def _with_first(keys: DataFrame, turn: int) -> DataFrame:
 
 
 def _all_within(keys: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
-    """All pairs of unconnected documents with a key in common whose packed bits allow the similarity.
+    """All pairs of unconnected documents with a key in common whose packed bits and bit maps allow the similarity.
 
     A key's documents are dealt to blocks, and each two blocks meet in a group of their own.
     """
     sizes = keys.groupBy("key").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    dealt = keys.join(sizes, "key").join(nodes.select("node", "n", "bits"), "node").withColumn("own", F.pmod(F.hash("node"), F.col("blocks")))
+    dealt = keys.join(sizes, "key").join(nodes.select("node", "n", "bits", "map"), "node").withColumn("own", F.pmod(F.hash("node"), F.col("blocks")))
     met = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     group = F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other"))
     rows = met.select(group.alias("group"), "node", "label", "n", F.col("own").cast("long"), (F.col("own") == F.col("other")).cast("long").alias("same"),
-                      *[F.col("bits")[k].alias(f"b{k}") for k in range(HASHES // PACKED)])
-    enough, low = least_equal(percent), np.uint64(int("1" * PACKED, 16))
+                      *[F.col("bits")[k].alias(f"b{k}") for k in range(HASHES // PACKED)], *[F.col("map")[k].alias(f"m{k}") for k in range(MAP_BITS // 64)])
+    enough, low, maps = least_equal(percent), np.uint64(int("1" * PACKED, 16)), 6 + HASHES // PACKED
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
@@ -160,15 +160,17 @@ def _all_within(keys: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
                 i = np.flatnonzero(rows[0, k:] == rows[0, :-k])
                 if not len(i):
                     break
-                x, y = rows[:, i], rows[:, i + k]
+                x, y = rows[:maps, i], rows[:maps, i + k]
                 small, large = np.minimum(x[3], y[3]), np.maximum(x[3], y[3])
                 fit = (x[2] != y[2]) & ((x[4] != y[4]) | (x[5] == 1)) & (100 * small >= percent * large)
-                x, y = x[:, fit], y[:, fit]
+                x, y, i = x[:, fit], y[:, fit], i[fit]
                 differ = (x[6:] ^ y[6:]).view(np.uint64)
                 differ |= differ >> np.uint64(1)
                 differ |= differ >> np.uint64(2)
                 likely = HASHES - np.bitwise_count(differ & low).sum(0, dtype=np.int64) >= enough
-                x, y = x[1, likely], y[1, likely]
+                x, y, i = x[:, likely], y[:, likely], i[likely]
+                room = room_for(percent, x[3], y[3], *(rows[maps:, j].view(np.uint64).T for j in (i, i + k)))
+                x, y = x[1, room], y[1, room]
                 yield pa.RecordBatch.from_arrays([pa.array(np.minimum(x, y)), pa.array(np.maximum(x, y))], names=["a", "b"])
 
     return rows.repartition("group").sortWithinPartitions("group").mapInArrow(compare, "a bigint, b bigint").distinct()
@@ -193,7 +195,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, percent: int = PERCENT
     full = rows.where("n > 0")
     nodes = written(spark, full.groupBy("node").agg(
         F.min("row").alias("row"), F.min("doc_id").alias("least_id"), F.min("n").alias("n"),
-        F.max(F.struct("bits", "bands")).alias("sketch")).select("node", "row", "least_id", "n", "sketch.bits", "sketch.bands"), "minhash-nodes")
+        F.max(F.struct("bits", "bands", "map")).alias("sketch")).select("node", "row", "least_id", "n", "sketch.*"), "minhash-nodes")
     keys = nodes.select("node", F.explode("bands").alias("key"))
     several = keys.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high").select("key")
     keys = written(spark, keys.join(several, "key"), "minhash-keys")

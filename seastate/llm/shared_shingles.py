@@ -23,6 +23,16 @@ def bit_map(shingles: np.ndarray) -> bytes:
     return np.packbits(bits).tobytes()
 
 
+def room_for(percent: int, n: np.ndarray, m: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Whether sets of the sizes ``n`` and ``m`` with the bit maps ``x`` and ``y``, a row each, may be similar.
+
+    Each bit that only one set has stands for a shingle at least that the other lacks.
+    """
+    lacking = lambda own, other: np.bitwise_count(own & ~other).sum(1, dtype=np.int64)
+    most = np.minimum(n - lacking(x, y), m - lacking(y, x))
+    return 100 * most >= percent * (n + m - most)
+
+
 class SetReader:
     """The shingle sets of the documents that pairs name; each is made from its text once and kept.
 
@@ -58,18 +68,12 @@ def _sides(pairs: DataFrame, sets: DataFrame, *columns: str) -> DataFrame:
 
 
 def _possible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose bit maps leave room for the similarity.
-
-    Each bit that only one set has stands for a shingle at least that the other lacks.
-    """
+    """The pairs whose bit maps leave room for the similarity."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         maps = lambda column: np.frombuffer(b"".join(column.to_pylist()), np.uint64).reshape(len(column), -1)
         for b in batches:
-            x, y = maps(b.column(3)), maps(b.column(5))
             n, m = b.column(2).to_numpy(), b.column(4).to_numpy()
-            lacking = lambda own, other: np.bitwise_count(own & ~other).sum(1, dtype=np.int64)
-            most = np.minimum(n - lacking(x, y), m - lacking(y, x))
-            yield b.select([0, 1]).filter(pa.array(100 * most >= percent * (n + m - most)))
+            yield b.select([0, 1]).filter(pa.array(room_for(percent, n, m, maps(b.column(3)), maps(b.column(5)))))
 
     return _sides(pairs, sets, "n", "bits").mapInArrow(compare, "a bigint, b bigint")
 

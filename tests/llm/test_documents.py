@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from seastate.llm import contamination, line_chunks, minhash, mixing, ngram_join, passages, quality, sharding, token_counts
+from seastate.llm import contamination, line_chunks, minhash, mixing, ngram_join, passages, quality, shared_shingles, sharding, token_counts
 
 LETTERS = "abcdefghijklmnopqrstuvwxyz"
 
@@ -111,6 +111,16 @@ def test_packed_minima_estimate_similarity():
     assert minhash.least_equal(80) < 0.8 * minhash.HASHES
 
 
+def test_bit_maps_never_rule_out_similar_sets():
+    draw = np.random.default_rng(5)
+    for n in (1, 9, 300, 5000):
+        x = draw.integers(0, 1 << 64, n, np.uint64)
+        y = np.concatenate([x[: n - n // 10], draw.integers(0, 1 << 64, n // 10, np.uint64)])  # 9 of 11 are shared
+        far = draw.integers(0, 1 << 64, n, np.uint64)
+        room = lambda a, b: shared_shingles.room_for(80, np.array([n]), np.array([n]), *(np.frombuffer(shared_shingles.bit_map(s), np.uint64)[None] for s in (a, b)))
+        assert room(x, y).all() and (n == 5000 or not room(x, far).any())
+
+
 def test_one_row_stays_of_a_document_delivered_twice(spark, documents):
     alone, copied, other = prose(30, 21), prose(30, 22), prose(30, 23)
     docs = documents([(1, alone), (1, alone), (2, copied), (2, copied), (3, copied), (3, other), (None, alone), (4, None), (4, None)])
