@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +40,8 @@ BITS, PACKED = 4, 16
 SLACK = 6.0
 #: Rounds in which a key's documents are compared with a few of them, before the rest is compared in blocks.
 ROUNDS, BLOCK = 1, 512
+#: So many of them. The blocks send on only pairs that are very likely similar, so a few are enough.
+LEADERS = 4
 
 _draw = np.random.default_rng(13)
 _FACTORS = _draw.integers(0, 1 << 32, (HASHES, 1), np.uint32) | np.uint32(1)
@@ -130,7 +133,7 @@ def _with_first(keys: DataFrame, turn: int) -> DataFrame:
     """
     rows = keys.select("key", "node", F.lit(0).cast("long").alias("n"), "label", F.lit(0).cast("long").alias("place"))
     dealt = rows.repartition("key").sortWithinPartitions("key", F.xxhash64(F.lit(turn), "node"))
-    return dealt.mapInArrow(with_leaders, "a bigint, n_a bigint, b bigint, n_b bigint").select("a", "b").distinct()
+    return dealt.mapInArrow(partial(with_leaders, leaders=LEADERS), "a bigint, n_a bigint, b bigint, n_b bigint").select("a", "b").distinct()
 
 
 def _all_within(keys: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:

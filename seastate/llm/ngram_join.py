@@ -114,8 +114,8 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _batch(held, names)
 
 
-def with_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of rows (shingle, node, n, label, place) in list order, each node with the first LEADERS of its list.
+def with_leaders(batches: Iterator[pa.RecordBatch], leaders: int = LEADERS) -> Iterator[pa.RecordBatch]:
+    """Of rows (shingle, node, n, label, place) in list order, each node with the first ``leaders`` of its list.
 
     Pairs with the same label are connected already and left out.
     """
@@ -127,13 +127,13 @@ def with_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         at = np.arange(rows.shape[1])
         starts = np.flatnonzero(np.concatenate([[True], rows[0, 1:] != rows[0, :-1]]))
         start = np.repeat(starts, np.diff(np.append(starts, len(at))))
-        for k in range(LEADERS):
+        for k in range(leaders):
             i = at[(start + k < at) & (at >= first.shape[1])]
             x, y = rows[1:, start[i] + k], rows[1:, i]
             x, y = x[:, differ := x[2] != y[2]], y[:, differ]
             low = x[0] < y[0]
             yield _batch(np.vstack([np.where(low, x[:2], y[:2]), np.where(low, y[:2], x[:2])]), ["a", "n_a", "b", "n_b"])
-        first = rows[:, starts[-1] : starts[-1] + LEADERS]
+        first = rows[:, starts[-1] : starts[-1] + leaders]
 
 
 def _can_reach(percent: int) -> Column:
