@@ -29,7 +29,7 @@ from seastate.operators.network import predict
 from seastate.operators.scaling import assemble_inputs
 from seastate.schema import CELL, FULL_COLUMNS, RAW_COLUMNS, RAW_VALUE_COLUMNS
 from seastate.session import work_path
-from seastate.sources.feature_csv import check_headers, file_headers, parse_lines
+from seastate.sources.feature_csv import check_first_lines, check_headers, file_headers, parse_lines
 from seastate.sources.tables import normalize_raw_grid, read_query_points, read_run_settings, run_settings
 from seastate.streaming import store as S
 
@@ -403,7 +403,7 @@ def stream_time_frames(spark: SparkSession, folder: str, state: str, limit: int
             return
         rows = _stored_rows(spark, state, bid).join(F.broadcast(touched), "time", "left_semi")  # at most limit times
         frames = G.time_frames(rows, "swh", limit, levels).withColumn(
-            "fk", F.regexp_replace(F.substring(F.col("time").cast("string"), 1, 19), "[^0-9]", ""))
+            "fk", F.regexp_replace(F.col("time").cast("string"), "[^0-9]", ""))
         (frames.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("fk").parquet(f"{state}/frames"))
 
@@ -430,8 +430,12 @@ CSV_SCHEMA = T.StructType([T.StructField(c, T.TimestampNTZType() if c == "Time"
 QUARANTINE_SCHEMA = T.StructType([*LINE_SCHEMA.fields, T.StructField("reason", T.StringType())])
 
 
-def stream_load_feature_csv(spark: SparkSession, folder: str, state: str, files_per_batch: int | None = None) -> DataFrame:
-    """Parse CSV lines as they arrive; lines that come before their file's header wait for it."""
+def stream_load_feature_csv(spark: SparkSession, folder: str, state: str, files_per_batch: int | None = None,
+                            complete: bool = False) -> DataFrame:
+    """Parse CSV lines as they arrive; lines that come before their file's header wait for it.
+
+    With ``complete``, all files are known to have arrived, so one that still has no header is an error.
+    """
     def handle(df: DataFrame, bid: int) -> None:
         heads = file_headers(df)
         check_headers(heads)
@@ -453,6 +457,9 @@ def stream_load_feature_csv(spark: SparkSession, folder: str, state: str, files_
     src = S.table_source(spark, folder, "feature_csv_lines", _source_schema(spark, folder, "feature_csv_lines"),
                          files_per_batch)
     S.run_to_end(src, handle, f"{state}/_checkpoint")
+    if complete:
+        heads = S.read_batches(spark, state, "headers", HEADER_SCHEMA).select("file_name", F.lit(1).cast("long").alias("line_no"))
+        check_first_lines(S.read_batches(spark, state, "lines", LINE_SCHEMA).select("file_name", "line_no").unionByName(heads))
     return S.read_batches(spark, state, "out", CSV_SCHEMA).select(*FULL_COLUMNS).distinct()
 
 
@@ -462,9 +469,9 @@ def stream_quarantine(spark: SparkSession, state: str) -> DataFrame:
 
 # ---- jobs over a tables folder ---------------------------------------------------
 
-def _job(fn, name):
+def _job(fn, name, **settings):
     def job(spark: SparkSession, root: str) -> DataFrame:
-        return fn(spark, root, work_path(spark, f"stream-{name}"))
+        return fn(spark, root, work_path(spark, f"stream-{name}"), **settings)
     job.__name__ = f"stream_{name}_job"
     job.__doc__ = fn.__doc__
     return job
@@ -479,4 +486,4 @@ stream_model_scores_job = _job(stream_model_scores, "model_scores")
 stream_extract_point_series_job = _job(stream_extract_point_series, "extract_point_series")
 stream_flatten_slabs_job = _job(stream_flatten_slabs, "flatten_slabs")
 stream_time_frames_job = _job(stream_time_frames, "time_frames")
-stream_load_feature_csv_job = _job(stream_load_feature_csv, "load_feature_csv")
+stream_load_feature_csv_job = _job(stream_load_feature_csv, "load_feature_csv", complete=True)

@@ -1,9 +1,11 @@
 """Streaming jobs: split a table into arriving files, stop part-way, restart, compare with the batch job."""
 
+import datetime
 import math
 import os
 import shutil
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -97,3 +99,21 @@ def test_csv_stream_with_header_arriving_late(spark, tmp_path, odd):
     got = _run_twice(spark, tmp_path, odd, "feature_csv_lines", SJ.stream_load_feature_csv, parts=3,
                      move_last_to_front=True)
     assert _rows(got) == _rows(C.load_feature_csv_job(spark, odd))
+
+
+def test_csv_stream_fails_on_a_file_that_never_gets_a_header(spark, tmp_path, odd):
+    lines = pq.read_table(os.path.join(odd, "feature_csv_lines.parquet")).to_pandas()
+    first = lines["file_name"].min()
+    lines = lines[(lines["file_name"] != first) | (lines["line_no"] > 1)]
+    lines.to_parquet(tmp_path / "feature_csv_lines.parquet", index=False)
+    with pytest.raises(ValueError, match="no header line in 1 files"):
+        SJ.stream_load_feature_csv_job(spark, str(tmp_path))
+
+
+def test_frames_of_steps_within_one_second_stay_apart(spark, tmp_path, odd):
+    slabs = pq.read_table(os.path.join(odd, "grid_slabs.parquet")).slice(0, 1)
+    for k in range(2):  # the later step arrives in a batch of its own
+        time = pa.array([datetime.datetime(2020, 1, 1, 0, 0, 0, 250_000 * k)], slabs.schema.field("time").type)
+        pq.write_table(slabs.set_column(slabs.schema.get_field_index("time"), "time", time), tmp_path / f"grid_slabs-{k}.parquet")
+    got = SJ.stream_time_frames(spark, str(tmp_path), work_path(spark, "test-frames"), files_per_batch=1)
+    assert got.select("time").distinct().count() == 2
