@@ -236,6 +236,18 @@ def test_passages_with_a_changed_word_are_found(spark, documents):
     assert got == {(2 * i + 1, 2 * i, 20, 70) for i in range(60)}
 
 
+def test_versions_of_a_passage_find_their_own_copies(spark, documents):
+    texts, draw = [], random.Random(12)
+    for i in range(150):  # versions X, Y, X, Y of 60 words, two words apart in the middle, so X and Y aren't similar
+        x = prose(60, 3000 + i).split()
+        a, b = sorted(draw.sample(range(14, 46), 2))
+        y = [*x[:a], "changed", *x[a + 1 : b], "again", *x[b + 1 :]]
+        texts += [f"{prose(40, 4000 + 4 * i + k)} {' '.join(v)} {prose(30, 5000 + 4 * i + k)}" for k, v in enumerate((x, y, x, y))]
+    got = {(r.doc_id, r.other_id) for r in passages.repeated_passages(spark, documents(texts)).where("first_word <= 40 AND end_word >= 100").collect()}
+    found = [(4 * i + k + 2, 4 * i + k) in got for i in range(150) for k in range(2)]
+    assert sum(found) >= 0.98 * len(found), sum(found)
+
+
 def test_compact_windows_match_brute_force():
     draw = np.random.default_rng(1)
     for n in (0, 5, 9, 40, 200):
