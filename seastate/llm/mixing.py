@@ -25,6 +25,8 @@ TOPICS = {
 }
 #: Default targets: the natural shares of tokens, raised to this power, so large values give way to small ones.
 POWER = 0.8
+#: Share of all tokens that jobs draw.
+SIZE = 0.8
 #: Tables with more combinations of values than this are fitted by Spark aggregates, smaller ones on the driver.
 DENSE_CELLS = 1_000_000
 ROUNDS, CLOSE = 200, 1e-9
@@ -42,24 +44,41 @@ def topic(text: Column, topics: Mapping[str, str] = TOPICS) -> Column:
     return found
 
 
-def rake(cells: np.ndarray, targets: list[np.ndarray], rounds: int = ROUNDS, close: float = CLOSE) -> np.ndarray:
-    """``cells`` scaled until its sums along each axis follow ``targets``.
+def dealt(shares: np.ndarray, amounts: np.ndarray, size: float) -> np.ndarray:
+    """``size`` dealt out by ``shares``; a value takes its amount at most, and the others share what it can't take."""
+    level = 0.0
+    while True:
+        full = level * shares > amounts
+        free = shares[~full].sum()
+        higher = (size - amounts[full].sum()) / free if free > 0 else level
+        if higher <= level * (1 + 1e-12):
+            return np.minimum(level * shares, amounts)
+        level = higher
 
-    Targets of values without any tokens can't be met; their shares go to the others in proportion.
+
+def rake(
+    cells: np.ndarray, targets: list[np.ndarray], rounds: int = ROUNDS, close: float = CLOSE, size: float | None = None,
+) -> np.ndarray:
+    """Shares of all tokens for each cell, whose sums along each axis follow ``targets``.
+
+    They add up to ``size``, and no cell gives more than it has. Without a size they add up to 1 and
+    cells may give any amount. Targets that can't be met go to the others in proportion.
     """
-    fitted = cells / max(cells.sum(), 1e-300)
+    natural = cells / max(cells.sum(), 1e-300)
+    limit = natural if size is not None else np.where(cells > 0, np.inf, 0.0)
+    others = [tuple(i for i in range(cells.ndim) if i != axis) for axis in range(cells.ndim)]
+    wanted = [dealt(t, limit.sum(axis=o), 1.0 if size is None else size) for t, o in zip(targets, others)]
+    fitted, before = natural * (1.0 if size is None else size), np.inf
     for _ in range(rounds):
         worst = 0.0
-        for axis, target in enumerate(targets):
-            others = tuple(i for i in range(cells.ndim) if i != axis)
-            sums = fitted.sum(axis=others)
-            wanted = np.where(sums > 0, target, 0)
-            wanted = wanted / max(wanted.sum(), 1e-300)
-            factor = np.divide(wanted, sums, out=np.zeros_like(sums), where=sums > 0)
-            worst = max(worst, np.abs(wanted - sums).max())
-            fitted = fitted * factor.reshape([-1 if i == axis else 1 for i in range(cells.ndim)])
-        if worst < close:
+        for axis, target in enumerate(wanted):
+            sums = fitted.sum(axis=others[axis])
+            factor = np.divide(target, sums, out=np.zeros_like(sums), where=sums > 0)
+            worst = max(worst, np.abs(target - sums).max(initial=0.0))
+            fitted = np.minimum(fitted * factor.reshape([-1 if i == axis else 1 for i in range(cells.ndim)]), limit)
+        if worst < close or abs(before - worst) < close / 100:
             break
+        before = worst
     return fitted
 
 
@@ -82,7 +101,7 @@ def _target_shares(spark: SparkSession, cells: DataFrame, column: str, shares: M
     return sums.select(group, F.when(F.col(group) == REST, F.col("share")).otherwise(raised * scale).alias("target"))
 
 
-def _raked_on_driver(spark: SparkSession, cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
+def _raked_on_driver(spark: SparkSession, cells: DataFrame, targets: dict[str, DataFrame], size: float | None) -> DataFrame:
     rows = [tuple(r) for r in cells.collect()]
     shares, places = [], []
     for i, wanted in enumerate(targets.values()):
@@ -92,47 +111,70 @@ def _raked_on_driver(spark: SparkSession, cells: DataFrame, targets: dict[str, D
         places.append([at[r[i]] for r in rows])
     table = np.zeros([len(s) for s in shares])
     table[tuple(places)] = [r[-1] for r in rows]
-    fitted = rake(table, shares)[tuple(places)].tolist() if rows else []
+    fitted = rake(table, shares, size=size)[tuple(places)].tolist() if rows else []
     return spark.createDataFrame([(*r, f) for r, f in zip(rows, fitted)], ", ".join(f"_{c} string" for c in targets) + ", n bigint, fitted double")
 
 
-def _raked_by_spark(spark: SparkSession, cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
+def _dealt_by_spark(spark: SparkSession, cells: DataFrame, column: str, wanted: DataFrame, size: float | None) -> DataFrame:
+    """As ``dealt``, for the values of one column that occur."""
+    has = F.sum("natural") if size is not None else F.when(F.sum("n") > 0, float("inf")).otherwise(0.0)
+    values = written(spark, cells.groupBy(column).agg(has.alias("amount")).join(wanted, column, "left").select(
+        column, "amount", F.coalesce("target", F.lit(0.0)).alias("target")), "mixing-targets")
+    level = 0.0
+    while True:
+        full = F.col("target") * level > F.col("amount")
+        taken, free = values.agg(F.sum(F.when(full, F.col("amount"))), F.sum(F.when(~full, F.col("target")))).first()
+        higher = ((1.0 if size is None else size) - (taken or 0.0)) / free if free else level
+        if higher <= level * (1 + 1e-12):
+            return values.select(column, F.least("amount", F.col("target") * level).alias("target"))
+        level = higher
+
+
+def _raked_by_spark(spark: SparkSession, cells: DataFrame, targets: dict[str, DataFrame], size: float | None) -> DataFrame:
     """As ``rake``, on a table of the cells that occur."""
     total = cells.agg(F.sum("n")).first()[0] or 1
-    fitted = cells.withColumn("fitted", F.col("n") / total)
+    natural = cells.withColumn("natural", F.col("n") / total)
+    wanted = {c: _dealt_by_spark(spark, natural, f"_{c}", t, size) for c, t in targets.items()}
+    fitted, before = natural.withColumn("fitted", F.col("natural") * (1.0 if size is None else size)), math.inf
     for _ in range(ROUNDS):
         worst = 0.0
-        for c, wanted in targets.items():
-            sums = fitted.groupBy(f"_{c}").agg(F.sum("fitted").alias("sum")).join(wanted, f"_{c}", "left")
-            sums = written(spark, sums.select(f"_{c}", "sum", F.when(F.col("sum") > 0, F.coalesce("target", F.lit(0.0))).otherwise(0.0).alias("target")), "mixing-sums")
-            met = sums.agg(F.sum("target")).first()[0] or 1.0
-            worst = max(worst, sums.agg(F.max(F.abs(F.col("target") / met - F.col("sum")))).first()[0] or 0.0)
-            factors = sums.select(f"_{c}", F.when(F.col("sum") > 0, F.col("target") / met / F.col("sum")).otherwise(0.0).alias("factor"))
-            fitted = fitted.join(factors, f"_{c}").withColumn("fitted", F.col("fitted") * F.col("factor")).select(*cells.columns, "fitted")
+        for c, target in wanted.items():
+            sums = written(spark, fitted.groupBy(f"_{c}").agg(F.sum("fitted").alias("sum")).join(target, f"_{c}"), "mixing-sums")
+            worst = max(worst, sums.agg(F.max(F.abs(F.col("target") - F.col("sum")))).first()[0] or 0.0)
+            factors = sums.select(f"_{c}", F.when(F.col("sum") > 0, F.col("target") / F.col("sum")).otherwise(0.0).alias("factor"))
+            scaled = F.col("fitted") * F.col("factor")
+            fitted = fitted.join(factors, f"_{c}").withColumn("fitted", scaled if size is None else F.least(scaled, "natural")).select(
+                *cells.columns, "natural", "fitted")
         fitted = written(spark, fitted, "mixing-fitted")
-        if worst < CLOSE:
+        if worst < CLOSE or abs(before - worst) < CLOSE / 100:
             break
-    return fitted
+        before = worst
+    return fitted.drop("natural")
 
 
-def sampling_rates(spark: SparkSession, docs: DataFrame, targets: Targets = TEMPERED, power: float = POWER) -> DataFrame:
+def sampling_rates(
+    spark: SparkSession, docs: DataFrame, targets: Targets = TEMPERED, power: float = POWER, size: float | None = None,
+) -> DataFrame:
     """The fitted sampling probability of each combination of values, for ``with_rates``.
 
     ``docs`` has ``n_tokens`` and the columns that ``targets`` names. Where a column has None for its
     targets, each value has its own: its natural share of the tokens raised to ``power``, so small
     values gain against larger ones however many there are. Null values keep their natural share
-    together, and values that given targets don't name share what is left. The largest rate is 1: the
-    sample is as large as the targets allow without repeating a document, so very rare values make
-    it smaller.
+    together, and values that given targets don't name share what is left.
+
+    ``size`` is the share of all tokens to draw. Values with fewer tokens than their target are kept
+    whole, and the others make up for them. Without a size, all targets are met exactly and the
+    sample is as large as that allows without repeating a document: the rarest values then limit it.
     """
     groups = [f"_{c}" for c in targets]
     cells = _grouped(docs, targets).groupBy(*groups).agg(F.coalesce(F.sum("n_tokens"), F.lit(0)).alias("n"))
     cells = written(spark, cells, "mixing-cells")
     wanted = {c: _target_shares(spark, cells, c, shares, power) for c, shares in targets.items()}
-    size = math.prod(cells.agg(*[F.countDistinct(g) for g in groups]).first())
-    fitted = written(spark, (_raked_on_driver if size <= DENSE_CELLS else _raked_by_spark)(spark, cells, wanted), "mixing-fitted")
+    n_cells = math.prod(cells.agg(*[F.countDistinct(g) for g in groups]).first())
+    fitted = written(spark, (_raked_on_driver if n_cells <= DENSE_CELLS else _raked_by_spark)(spark, cells, wanted, size), "mixing-fitted")
     ratio = F.col("fitted") / F.col("n")
-    most = fitted.where("n > 0").agg(F.max(ratio)).first()[0] or 1.0
+    largest, total = fitted.where("n > 0").agg(F.max(ratio), F.sum("n")).first()
+    most = (largest if size is None else 1.0 / (total or 1)) or 1.0
     rate = F.when(F.col("n") > 0, ratio / most).otherwise(1.0)  # combinations without any tokens weigh nothing
     return written(spark, fitted.select(*groups, rate.alias("rate")), "mixing-rates")
 
@@ -152,11 +194,11 @@ def _prepared(spark: SparkSession, docs: DataFrame, tokenizer: str | None, cache
 
 def mixed(
     spark: SparkSession, docs: DataFrame, targets: Targets = TEMPERED, seed: int = 5,
-    tokenizer: str | None = None, cache: str | None = None,
+    tokenizer: str | None = None, cache: str | None = None, size: float | None = None,
 ) -> DataFrame:
     """The rows of ``docs`` drawn by their rates, with its columns as they are.
 
-    ``targets`` are as in ``sampling_rates``, ``tokenizer`` and ``cache`` as in ``token_counts_job``.
+    ``targets`` and ``size`` are as in ``sampling_rates``, ``tokenizer`` and ``cache`` as in ``token_counts_job``.
 
     A row's draw depends on its doc_id, its text and the seed alone: repeated rows stay or go
     together, and a task that runs again draws the same. Empty texts have no weight in the
@@ -165,16 +207,18 @@ def mixed(
     own = docs.toDF(*[f"d{i}" for i in range(len(docs.columns))])
     at = {c: F.col(f"d{docs.columns.index(c)}") for c in ("doc_id", "source", "lang", "text")}
     weights = written(spark, _prepared(spark, docs.select("source", "lang", "text"), tokenizer, cache), "mixing-weights")
-    rates = sampling_rates(spark, weights, targets)
+    rates = sampling_rates(spark, weights, targets, size=size)
     marked = own.select("*", at["source"].alias("source"), at["lang"].alias("lang"), topic(F.coalesce(at["text"], F.lit(""))).alias("topic"))
     drawn = with_rates(marked, targets, rates).where(uniform(seed, at["doc_id"], at["text"]) < F.col("rate"))
     return drawn.select(*[F.col(f"d{i}").alias(n) for i, n in enumerate(docs.columns)])
 
 
-def mixing_job(spark: SparkSession, root: str, seed: int = 5, tokenizer: str | None = None, cache: str | None = None) -> DataFrame:
+def mixing_job(
+    spark: SparkSession, root: str, seed: int = 5, tokenizer: str | None = None, cache: str | None = None, size: float = SIZE,
+) -> DataFrame:
     """Per document: its topic and tokens, its sampling rate, and whether the draw takes it."""
     docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "source", "lang", "text")
     drawn = docs.withColumn("draw", uniform(seed, "doc_id", "text"))
     marked = written(spark, _prepared(spark, drawn, tokenizer, cache), "mixing-weights")
-    return with_rates(marked, TEMPERED, sampling_rates(spark, marked)).select(
+    return with_rates(marked, TEMPERED, sampling_rates(spark, marked, size=size)).select(
         "doc_id", "source", "lang", "topic", "n_tokens", "rate", (F.col("draw") < F.col("rate")).alias("sampled"))

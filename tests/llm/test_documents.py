@@ -315,6 +315,27 @@ def test_every_small_source_has_its_own_target(spark, monkeypatch, dense_cells):
         assert rates[s, "es"] == pytest.approx(rates[s, "en"] * 2 / 3, rel=1e-6)
 
 
+@pytest.mark.parametrize("dense_cells", [mixing.DENSE_CELLS, 0])
+def test_a_tiny_source_does_not_shrink_the_sample(spark, monkeypatch, dense_cells):
+    monkeypatch.setattr(mixing, "DENSE_CELLS", dense_cells)
+    sizes = {("hot", "en"): 900_000, ("hot", "es"): 100_000, ("mid", "en"): 150_000, ("mid", "es"): 50_000, ("tiny", "en"): 10, (None, "es"): 0}
+    docs = spark.createDataFrame([(s, lang, n) for (s, lang), n in sizes.items()], "source string, lang string, n_tokens long")
+    targets = {"source": None, "lang": {"en": 0.8, "es": 0.2}}
+    rates = {(r.source, r.lang): r.rate for r in mixing.with_rates(docs, targets, mixing.sampling_rates(spark, docs, targets, size=0.5)).collect()}
+    drawn = {k: n * rates[k] for k, n in sizes.items()}
+    total = sum(sizes.values())
+    assert sum(drawn.values()) == pytest.approx(0.5 * total, rel=1e-6)
+    assert max(rates.values()) <= 1 and rates["tiny", "en"] > 0.99
+    assert drawn["hot", "es"] + drawn["mid", "es"] == pytest.approx(0.1 * total, rel=1e-4)
+    assert rates["mid", "en"] > rates["hot", "en"]  # the smaller source gains
+
+
+def test_what_small_values_cannot_take_goes_to_the_others():
+    assert np.allclose(mixing.dealt(np.array([0.5, 0.3, 0.2]), np.array([0.9, 0.05, 0.05]), 0.8), [0.7, 0.05, 0.05])
+    assert np.allclose(mixing.dealt(np.array([0.5, 0.5]), np.array([np.inf, 0.0]), 1.0), [1.0, 0.0])
+    assert np.allclose(mixing.dealt(np.array([0.5, 0.5]), np.array([0.2, 0.3]), 0.8), [0.2, 0.3])
+
+
 def test_empty_tables(spark, documents):
     none = documents(["x"]).where("doc_id < 0")
     bench = spark.createDataFrame([], "item_id string, text string")
