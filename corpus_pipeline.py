@@ -31,7 +31,7 @@ def keep_unseen(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """A sample whose tokens follow the target shares of sources, languages and topics."""
-    return mixing.mixed(spark, docs)
+    return mixing.mixed(spark, docs, size=mixing.SIZE)
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
