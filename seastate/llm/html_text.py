@@ -25,6 +25,8 @@ BREAKS = frozenset(
 UNSEEN = frozenset("button canvas iframe math noscript object script select style svg template textarea title".split())
 #: Elements that enclose regions; the others open and close too carelessly in real pages to be tracked.
 REGIONS = frozenset("article aside body details dialog div fieldset figure footer form header main menu nav ol section table ul".split())
+#: These can't hold paragraphs or headings, so one of those ends them if their end tag is missing.
+CONTROLS, ENDS_CONTROLS = frozenset(("button", "select")), frozenset("article h1 h2 h3 h4 h5 h6 main p section".split())
 OUTSIDE = frozenset("aside dialog fieldset footer form header menu nav".split())
 #: Words in class, id and role attributes that name regions other than the main text.
 HINTS = re.compile(
@@ -43,19 +45,22 @@ class Blocks(HTMLParser):
         self.blocks: list[list] = []
         self.parts: list[str] = []
         self.linked = self.in_link = 0
-        self.unseen: list[str] = []
-        self.regions: list[tuple[str, int, int]] = []
+        self.unseen: list[tuple[str, int]] = []  # with the number of regions around
+        self.regions: list[tuple[str, int, int]] = []  # outside: 1 by its name, 2 by its element
+        self.found_main = False
         self.label = 0
 
     def end_block(self):
         if words := "".join(self.parts).split():
             _, out, main = self.regions[-1] if self.regions else ("", 0, 0)
-            self.blocks.append([" ".join(words), len(words), min(self.linked, len(words)), out, main, self.label])
+            self.blocks.append([" ".join(words), len(words), min(self.linked, len(words)), min(out, 1), main, self.label])
         self.parts, self.linked = [], 0
 
     def handle_starttag(self, tag, attrs):
+        if tag in ENDS_CONTROLS:
+            self.unseen = [u for u in self.unseen if u[0] not in CONTROLS]
         if tag in UNSEEN:
-            self.unseen.append(tag)
+            self.unseen.append((tag, len(self.regions)))
         elif tag == "br":
             self.parts.append(" ")
         elif tag == "a":
@@ -67,12 +72,16 @@ class Blocks(HTMLParser):
             _, out, main = self.regions[-1] if self.regions else ("", 0, 0)
             named = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
             main |= tag in ("article", "main") or bool(INSIDE.search(named))
-            out |= tag in OUTSIDE and not (main and tag == "header") or tag != "body" and bool(HINTS.search(named))
+            hinted = tag != "body" and bool(HINTS.search(named))
+            if tag in ("article", "main") and out == 1 and not hinted and not self.found_main:
+                out = 0  # a container may be named after the sidebar that it leaves room for
+            out = max(out, 2 * (tag in OUTSIDE and not (main and tag == "header")), hinted)
+            self.found_main |= bool(main and not out)
             self.regions.append((tag, int(out), int(main)))
 
     def handle_endtag(self, tag):
-        if tag in self.unseen:
-            del self.unseen[self.unseen.index(tag):]
+        if (at := next((i for i, u in enumerate(self.unseen) if u[0] == tag), None)) is not None:
+            del self.unseen[at:]
         elif tag == "a":
             self.in_link = 0
         elif tag in BREAKS:
@@ -81,6 +90,7 @@ class Blocks(HTMLParser):
             at = next((i for i in reversed(range(len(self.regions))) if self.regions[i][0] == tag), None)
             if at is not None:
                 del self.regions[at:]
+                self.unseen = [u for u in self.unseen if u[1] <= at]  # what the region held ends with it
 
     def handle_data(self, data):
         if not self.unseen:

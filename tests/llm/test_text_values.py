@@ -44,6 +44,23 @@ def test_main_text(spark):
     assert got == [(1, want), (2, ""), (3, ""), (1, want)]
 
 
+def test_articles_in_containers_named_after_a_sidebar():
+    tree = html_text.trained_tree()
+    article = "<article><h1>Locks</h1><p>A lock lifts boats from one level of a canal to the next.</p></article>"
+    side = '<div class="sidebar"><p>Subscribe to our letter about canals.</p></div>'
+    related = '<div class="related"><article><p>Ten more canals that you should see this year.</p></article></div>'
+    page = f'<body><div class="row sidebar-right">{article}{side}</div>{related}</body>'
+    want = "Locks A lock lifts boats from one level of a canal to the next."
+    assert html_text.main_text(page, tree) == want
+    assert html_text.main_text(f"<body><aside>{article}</aside></body>", tree) == ""
+
+
+@pytest.mark.parametrize("control", ["<button>Like", "<select><option>One", "<div><button>Like</div>", "<button><span>Like</span></button>"])
+def test_controls_without_an_end_hide_no_text(control):
+    page = f"<body><article><p>Before the control stands a sentence.</p>{control}<p>After it comes another one.</p></article></body>"
+    assert html_text.main_text(page, html_text.trained_tree()) == "Before the control stands a sentence. After it comes another one."
+
+
 def test_tree_on_pages_it_has_not_seen():
     for i, page in enumerate(html_text.PAGES):  # each page held out in turn
         tree = html_text.trained_tree(html_text.PAGES[:i] + html_text.PAGES[i + 1 :])
