@@ -2,8 +2,8 @@
 
 Each task sorts the suffixes of its own documents (a suffix array over words) and looks up every
 suffix of the benchmark in it by binary search. A match of WINDOW words, or of a whole shorter item,
-marks the words of the document at all places where it occurs; neighbouring matches merge into the
-longest verbatim passages.
+marks the words of the document at all places where it occurs. Neighbouring matches merge into
+passages; those that follow each other in one item as well make up the longest verbatim match.
 
 Only suffixes that open with enough consecutive benchmark words are sorted: no other can match.
 """
@@ -32,6 +32,7 @@ FOUND = [
     StructField("n_words", LongType()),
     StructField("passages", ArrayType(StructType([StructField("start", LongType()), StructField("end", LongType())]))),
     StructField("items", ArrayType(StringType())),
+    StructField("longest", LongType()),
 ]
 
 
@@ -40,18 +41,43 @@ def words(text: bytes) -> list[bytes]:
 
 
 def benchmark_windows(items: list[tuple[str | None, bytes]], window: int = WINDOW) -> dict:
-    """The distinct windows of a part of the benchmark as rows of word numbers, and the items that hold each."""
+    """The distinct windows of a part of the benchmark as rows of word numbers, and the items that hold each.
+
+    ``places`` has the places of all windows in the benchmark, those of window i from ``first[i]`` on.
+    """
     ids: dict[bytes, int] = {}
     holders: dict[tuple[int, ...], set] = defaultdict(set)
+    numbers: dict[tuple[int, ...], int] = {}
+    held: list[int] = []
     for item, text in items:
         seq = [ids.setdefault(w, len(ids) + 1) for w in words(text)]
         for i in range(max(1, len(seq) - window + 1) if seq else 0):
-            holders[tuple(seq[i : i + window])].add(item)
+            holders[w := tuple(seq[i : i + window])].add(item)
+            held.append(numbers.setdefault(w, len(numbers)))
+        held.append(-1)  # no window follows the last one of an item
     rows = np.zeros((len(holders), window), np.int32)
     for row, w in zip(rows, holders):
         row[: len(w)] = w
     lengths = np.array([len(w) for w in holders], np.int64)
-    return {"ids": ids, "windows": rows, "lengths": lengths, "items": [sorted(s - {None}) for s in holders.values()]}
+    places = np.argsort(np.array(held, np.int64), kind="stable")
+    first = np.searchsorted(np.array(held, np.int64)[places], np.arange(len(holders) + 1))
+    return {"ids": ids, "windows": rows, "lengths": lengths, "items": [sorted(s - {None}) for s in holders.values()],
+            "places": places, "first": first}
+
+
+def longest_match(starts: list[int], which: list[int], bench: dict) -> int:
+    """Words of the longest passage that stands in one item as it does in the document.
+
+    ``which`` has the windows found, in the order of their ``starts`` in the document.
+    """
+    best, at, runs, before = 0, -2, {}, {}
+    for start, w in zip(starts, which):
+        if start != at:
+            before, runs, at = runs if start == at + 1 else {}, {}, start
+        for place in bench["places"][bench["first"][w] : bench["first"][w + 1]].tolist():
+            runs[place] = before.get(place - 1, 0) + 1
+            best = max(best, runs[place] + int(bench["lengths"][w]) - 1)
+    return best
 
 
 def suffix_array(seq: np.ndarray, starts: np.ndarray, depth: int) -> np.ndarray:
@@ -82,8 +108,8 @@ def search(seq: np.ndarray, order: np.ndarray, windows: np.ndarray, lengths: np.
     return low, high
 
 
-def find(texts: list[bytes], bench: dict) -> list[tuple[int, list[tuple[int, int]], list[str]]]:
-    """Per text: its words, the merged word ranges that match, and the items they come from."""
+def find(texts: list[bytes], bench: dict) -> list[tuple[int, list[tuple[int, int]], list[str], int]]:
+    """Per text: its words, the merged word ranges that match, the items they come from, and the longest match."""
     split = [words(t) for t in texts]
     found: list = [None] * len(texts)
     first = 0
@@ -104,7 +130,7 @@ def _find(docs: list[list[bytes]], bench: dict) -> list:
     seq = np.zeros(offsets[-1] + windows.shape[1], np.int32)
     for d, at in zip(docs, offsets):
         seq[at : at + len(d)] = [ids.get(w, 0) for w in d]
-    out: list = [(int(n), [], []) for n in sizes]
+    out: list = [(int(n), [], [], 0) for n in sizes]
     gaps = np.flatnonzero(seq == 0)
     known = np.flatnonzero(seq)
     if not len(known) or not len(windows):
@@ -132,7 +158,8 @@ def _find(docs: list[list[bytes]], bench: dict) -> list:
             else:
                 spans.append([start, start + n])
         items = set().union(*(items_of[w] for w in set(which[part].tolist())))
-        out[doc] = (out[doc][0], [tuple(s) for s in spans], sorted(items))
+        longest = longest_match((places[part] - offsets[doc]).tolist(), which[part].tolist(), bench)
+        out[doc] = (out[doc][0], [tuple(s) for s in spans], sorted(items), longest)
     return out
 
 
@@ -150,7 +177,10 @@ def _merged(spans: F.Column) -> F.Column:
 
 
 def find_contamination(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
-    """``docs`` with ``n_words``, ``passages`` (word ranges, end exclusive) and ``items``.
+    """``docs`` with ``n_words``, ``passages`` (word ranges, end exclusive), ``items`` and ``longest``.
+
+    A passage may be made up of several items side by side; ``longest`` counts the words of the
+    longest verbatim match with a single one.
 
     ``benchmark`` has item_id and text. Null texts have no words; null item ids mark words but name
     no item. Repeated rows of ``docs`` each get their result. A benchmark of more than PART_BYTES is
@@ -165,17 +195,18 @@ def find_contamination(spark: SparkSession, docs: DataFrame, benchmark: DataFram
         shared = spark.sparkContext.broadcast(benchmark_windows([(r[0], r[1].encode()) for r in rows], window))
 
         def start(shared=shared):
-            return lambda texts: list(zip(*find(texts, shared.value))) or [[], [], []]
+            return lambda texts: list(zip(*find(texts, shared.value))) or [[]] * len(FOUND)
 
         if not part:
             result = add_columns(result, "text", FOUND, start)
             continue
-        earlier = result.withColumnsRenamed({"passages": "passages_before", "items": "items_before"})
+        earlier = result.withColumnsRenamed({"passages": "passages_before", "items": "items_before", "longest": "longest_before"})
         result = (
             add_columns(written(spark, earlier, "contamination-part"), "text", FOUND, start)
             .withColumn("passages", _merged(F.concat("passages", "passages_before")))
             .withColumn("items", F.array_sort(F.array_union("items", "items_before")))
-            .drop("passages_before", "items_before")
+            .withColumn("longest", F.greatest("longest", "longest_before"))
+            .drop("passages_before", "items_before", "longest_before")
         )
     return result
 
@@ -192,7 +223,7 @@ def contamination_job(spark: SparkSession, root: str) -> DataFrame:
     """Per document, the words inside benchmark passages and the items they come from.
 
     ``items_sha256`` digests the comma-joined item ids in string order; ``longest`` is the longest
-    verbatim passage in words.
+    verbatim match with one item, in words.
     """
     docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
     found = find_contamination(spark, docs, spark.read.parquet(f"{root}/benchmark.parquet"))
@@ -201,5 +232,5 @@ def contamination_job(spark: SparkSession, root: str) -> DataFrame:
     return found.select(
         "doc_id", "n_words", hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (hit > 0).alias("contaminated"),
-        F.coalesce(F.array_max(lengths), F.lit(0)).cast("long").alias("longest"), "passages",
+        "longest", "passages",
     )

@@ -54,6 +54,23 @@ def test_contamination_matches_brute_force(spark, documents, odd_texts):
     assert clean.columns == docs.columns and clean.count() == sum(not r.passages for r in got)
 
 
+def test_longest_match_is_within_one_item():
+    draw = random.Random(8)
+    pool = [prose(draw.randint(3, 14), 60 + i) for i in range(12)]
+    items = [(f"q{i}", " ".join(draw.choices(pool, k=draw.randint(1, 3)))) for i in range(30)]
+    texts = [" ".join(draw.choices([*pool, "other"], k=12)) for _ in range(60)] + ["", "other", f"{items[0][1]} {items[1][1]}"]
+    bench = contamination.benchmark_windows([(i, t.encode()) for i, t in items])
+    for text, (*_, longest) in zip(texts, contamination.find([t.encode() for t in texts], bench), strict=True):
+        w, want = text.split(), 0
+        for item in (t.split() for _, t in items):
+            least = min(10, len(item))
+            run = [0] * (len(item) + 1)
+            for x in w:
+                run = [0] + [run[k] + 1 if x == y else 0 for k, y in enumerate(item)]
+                want = max([want, *(r for r in run if r >= least)])
+        assert longest == want
+
+
 def components_by_force(rows, words=5):
     sets = []
     for d, t in rows:
