@@ -40,7 +40,7 @@ ROW_SCHEMA = T.StructType([*RAW_SCHEMA.fields, T.StructField("month", T.DateType
 
 
 def _source_schema(spark: SparkSession, folder: str, table: str) -> T.StructType:
-    return spark.read.option("pathGlobFilter", f"{table}*.parquet").parquet(folder).schema
+    return spark.read.parquet(S.table_files(folder, table)).schema
 
 
 def new_distinct_rows(obs: DataFrame, state: str, batch_id: int, name: str = "rows") -> DataFrame:

@@ -85,13 +85,18 @@ def latest_snapshot(spark: SparkSession, root: str, name: str, schema: T.StructT
     return spark.read.schema(schema).parquet(f"{root}/{name}/v={vs[-1]:010d}")
 
 
+def table_files(folder: str, table: str) -> str:
+    """All that holds a table in ``folder``: ``<table>*.parquet``, each a file or a folder of part files."""
+    return f"{folder.rstrip('/')}/{table}*.parquet"
+
+
 def table_source(spark: SparkSession, folder: str, table: str, schema: T.StructType,
                  files_per_batch: int | None = None) -> DataFrame:
-    """A stream of the Parquet files of one table (``<table>*.parquet``) in a folder."""
-    r = spark.readStream.schema(schema).option("pathGlobFilter", f"{table}*.parquet")
+    """A stream of the Parquet files of one table in a folder."""
+    r = spark.readStream.schema(schema)
     if files_per_batch:
         r = r.option("maxFilesPerTrigger", int(files_per_batch))
-    return r.parquet(folder)
+    return r.parquet(table_files(folder, table))
 
 
 def run_to_end(stream: DataFrame, handler, checkpoint: str) -> None:

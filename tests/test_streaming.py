@@ -117,3 +117,17 @@ def test_frames_of_steps_within_one_second_stay_apart(spark, tmp_path, odd):
         pq.write_table(slabs.set_column(slabs.schema.get_field_index("time"), "time", time), tmp_path / f"grid_slabs-{k}.parquet")
     got = SJ.stream_time_frames(spark, str(tmp_path), work_path(spark, "test-frames"), files_per_batch=1)
     assert got.select("time").distinct().count() == 2
+
+
+STREAMS_OF_PARTS = {
+    SJ.stream_cell_climatology_job: ("sea_obs", B.cell_climatology_job),
+}
+
+
+@pytest.mark.parametrize("job", STREAMS_OF_PARTS, ids=lambda job: job.__name__)
+def test_streams_read_tables_written_as_folders_of_part_files(spark, tmp_path, sf0001, job):
+    table, batch = STREAMS_OF_PARTS[job]
+    for k, chunk in enumerate(_arrivals(sf0001, tmp_path, table, 3)):
+        os.makedirs(tmp_path / f"{table}.parquet", exist_ok=True)
+        pq.write_table(chunk, tmp_path / f"{table}.parquet" / f"part-{k:05d}.parquet")
+    assert _rows(job(spark, str(tmp_path))) == _rows(batch(spark, str(tmp_path)))
