@@ -122,6 +122,7 @@ def test_frames_of_steps_within_one_second_stay_apart(spark, tmp_path, odd):
 STREAMS_OF_PARTS = {
     SJ.stream_cell_climatology_job: ("sea_obs", B.cell_climatology_job),
     SJ.stream_cell_error_map_job: ("sea_obs", B.cell_error_map_job),
+    SJ.stream_flatten_slabs_job: ("grid_slabs", GR.flatten_slabs_job),
 }
 
 
