@@ -125,6 +125,7 @@ STREAMS_OF_PARTS = {
     SJ.stream_flatten_slabs_job: ("grid_slabs", GR.flatten_slabs_job),
     SJ.stream_extract_point_series_job: ("sea_obs", GR.extract_point_series_job),
     SJ.stream_load_feature_csv_job: ("feature_csv_lines", C.load_feature_csv_job),
+    SJ.stream_model_scores_job: ("sea_obs", MD.model_scores_job),
 }
 
 
