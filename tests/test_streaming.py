@@ -126,6 +126,7 @@ STREAMS_OF_PARTS = {
     SJ.stream_extract_point_series_job: ("sea_obs", GR.extract_point_series_job),
     SJ.stream_load_feature_csv_job: ("feature_csv_lines", C.load_feature_csv_job),
     SJ.stream_model_scores_job: ("sea_obs", MD.model_scores_job),
+    SJ.stream_prepare_features_job: ("sea_obs", lambda s, r: B.features(s, r).drop("lat_norm", "lon_norm")),
 }
 
 
