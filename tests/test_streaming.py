@@ -127,6 +127,7 @@ STREAMS_OF_PARTS = {
     SJ.stream_load_feature_csv_job: ("feature_csv_lines", C.load_feature_csv_job),
     SJ.stream_model_scores_job: ("sea_obs", MD.model_scores_job),
     SJ.stream_prepare_features_job: ("sea_obs", lambda s, r: B.features(s, r).drop("lat_norm", "lon_norm")),
+    SJ.stream_time_frames_job: ("grid_slabs", GR.export_time_frames_job),
 }
 
 
