@@ -129,6 +129,7 @@ STREAMS_OF_PARTS = {
     SJ.stream_prepare_features_job: ("sea_obs", lambda s, r: B.features(s, r).drop("lat_norm", "lon_norm")),
     SJ.stream_time_frames_job: ("grid_slabs", GR.export_time_frames_job),
     SJ.stream_split_audit_job: ("sea_obs", B.split_audit_job),
+    SJ.stream_validate_raw_grid_job: ("sea_obs", GR.validate_raw_grid_job),
 }
 
 
