@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from seastate.operators import training
 from seastate.operators.history import early_stopping
 from seastate.operators.training import train
 from seastate.plans import training as T
@@ -150,3 +151,13 @@ def test_reloaded_model_has_the_runs_shape_and_beats_the_mean(spark, sf001):
     mean = roles.where("role = 'fit'").agg(F.avg("_y")).first()[0]
     check = roles.where("role = 'validate'")
     assert evaluate(check, net)[0] < check.agg(F.avg((F.col("_y") - mean) ** 2)).first()[0]
+
+
+def test_resume_matches_uninterrupted_with_shards_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(training, "SHARD_ROWS", 150)
+    fit, val, _ = _learnable(spark, n=1500, seed=11)
+    kw = dict(epochs=3, batch_size=32, patience=5, seed=4)
+    whole = train(spark, fit, val, 3, [4], 8, state_dir=work_path(spark, "t-bounded"), **kw)
+    d = work_path(spark, "t-bounded-resumed")
+    train(spark, fit, val, 3, [4], 8, state_dir=d, stop_after=1, **kw)
+    assert train(spark, fit, val, 3, [4], 8, state_dir=d, **kw).history == whole.history
