@@ -161,3 +161,9 @@ def test_resume_matches_uninterrupted_with_shards_of_bounded_size(spark, monkeyp
     d = work_path(spark, "t-bounded-resumed")
     train(spark, fit, val, 3, [4], 8, state_dir=d, stop_after=1, **kw)
     assert train(spark, fit, val, 3, [4], 8, state_dir=d, **kw).history == whole.history
+
+
+def test_training_inputs_carry_only_what_training_reads(spark, sf0001):
+    from seastate.sources.tables import run_settings
+    fit, _, _ = T.training_inputs(spark, sf0001, run_settings(spark, sf0001, 102))
+    assert set(fit.columns) == {"x", *training.HASH_KEYS, "role"}
