@@ -167,3 +167,18 @@ def test_training_inputs_carry_only_what_training_reads(spark, sf0001):
     from seastate.sources.tables import run_settings
     fit, _, _ = T.training_inputs(spark, sf0001, run_settings(spark, sf0001, 102))
     assert set(fit.columns) == {"x", *training.HASH_KEYS, "role"}
+
+
+def test_larger_tables_train_in_more_shards(spark, monkeypatch):
+    monkeypatch.setattr(training, "SHARD_ROWS", 150)
+    fit, val, _ = _learnable(spark, n=1500, seed=12)
+    seen, epoch = [], training._epoch_on_shards
+
+    def spy(spark, dealt, *args):
+        seen.append([[len(r.y) // 8 for r in part] for part in dealt.rdd.glom().collect()])
+        return epoch(spark, dealt, *args)
+
+    monkeypatch.setattr(training, "_epoch_on_shards", spy)
+    train(spark, fit, val, 3, [4], 8, epochs=1, batch_size=32, patience=5, seed=4, state_dir=work_path(spark, "t-more"))
+    assert len(seen[0]) == 8 and max(map(sum, seen[0])) < 250  # 1,200 rows in place of four shards of 300
+    assert sum(map(sum, seen[0])) == fit.count()
