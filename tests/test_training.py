@@ -182,3 +182,12 @@ def test_larger_tables_train_in_more_shards(spark, monkeypatch):
     train(spark, fit, val, 3, [4], 8, epochs=1, batch_size=32, patience=5, seed=4, state_dir=work_path(spark, "t-more"))
     assert len(seen[0]) == 8 and max(map(sum, seen[0])) < 250  # 1,200 rows in place of four shards of 300
     assert sum(map(sum, seen[0])) == fit.count()
+
+
+def test_trained_importance_ranks_every_feature_with_bounded_shards(spark, sf0001, monkeypatch):
+    from seastate.sources.tables import run_settings
+    monkeypatch.setattr(training, "SHARD_ROWS", 150)
+    rows = T.trained_feature_importance_job(spark, sf0001).collect()
+    features = run_settings(spark, sf0001, 102).features
+    assert sorted(r["rank"] for r in rows) == list(range(1, len(features) + 1))
+    assert {r.feature for r in rows} == set(features) and all(np.isfinite(r.attribution) for r in rows)
