@@ -191,3 +191,11 @@ def test_trained_importance_ranks_every_feature_with_bounded_shards(spark, sf000
     features = run_settings(spark, sf0001, 102).features
     assert sorted(r["rank"] for r in rows) == list(range(1, len(features) + 1))
     assert {r.feature for r in rows} == set(features) and all(np.isfinite(r.attribution) for r in rows)
+
+
+def test_dropout_learns_with_shards_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(training, "SHARD_ROWS", 400)
+    fit, val, var = _learnable(spark, n=4000, seed=13)
+    st = train(spark, fit, val, 3, [8, 8], 16, epochs=12, batch_size=32, patience=6, seed=3, dropout=(0.1, 0.1),
+               state_dir=work_path(spark, "t-bounded-dropout"))
+    assert st.best_val < 0.6 * var
