@@ -110,7 +110,8 @@ def search(seq: np.ndarray, order: np.ndarray, windows: np.ndarray, lengths: np.
 
 def find(texts: list[bytes], bench: dict) -> list[tuple[int, list[tuple[int, int]], list[str], int]]:
     """Per text: its words, the merged word ranges that match, the items they come from, and the longest match."""
-    split = [words(t) for t in texts]
+    ids = bench["ids"]  # words become numbers text by text: as objects they take over ten times the memory
+    split = [np.fromiter((ids.get(w, 0) for w in words(t)), np.int32) for t in texts]
     found: list = [None] * len(texts)
     first = 0
     while first < len(texts):  # documents in groups of about ARRAY_WORDS words
@@ -123,13 +124,13 @@ def find(texts: list[bytes], bench: dict) -> list[tuple[int, list[tuple[int, int
     return found
 
 
-def _find(docs: list[list[bytes]], bench: dict) -> list:
-    ids, windows, lengths, items_of = bench["ids"], bench["windows"], bench["lengths"], bench["items"]
+def _find(docs: list[np.ndarray], bench: dict) -> list:
+    windows, lengths, items_of = bench["windows"], bench["lengths"], bench["items"]
     sizes = np.array([len(d) for d in docs], np.int64)
     offsets = np.concatenate([[0], np.cumsum(sizes + 1)])  # a 0 ends each document
     seq = np.zeros(offsets[-1] + windows.shape[1], np.int32)
     for d, at in zip(docs, offsets):
-        seq[at : at + len(d)] = [ids.get(w, 0) for w in d]
+        seq[at : at + len(d)] = d
     out: list = [(int(n), [], [], 0) for n in sizes]
     gaps = np.flatnonzero(seq == 0)
     known = np.flatnonzero(seq)
