@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField
 
-from seastate.llm.columns import add_columns, written
+from seastate.llm.columns import add_columns, without_rows, written
 from seastate.llm.components import components, nearby
 from seastate.llm.ngram_join import with_leaders
 from seastate.llm.shared_shingles import MAP_BITS, SetReader, bit_map, room_for, similar
@@ -202,7 +202,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, percent: int = PERCENT
     keys = nodes.select("node", F.explode("bands").alias("key"))
     several = keys.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high").select("key")
     keys = written(spark, keys.join(several, "key"), "minhash-keys")
-    links, sets = spark.createDataFrame([], "a bigint, b bigint"), SetReader(spark, docs, nodes, WORDS)
+    links, sets = without_rows(spark, "a bigint, b bigint"), SetReader(spark, docs, nodes, WORDS)
     checked = links
     for turn in range(ROUNDS + 1):
         known = keys.withColumn("label", F.col("node"))
@@ -213,7 +213,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, percent: int = PERCENT
         pairs = _likely(_with_first(known, turn), nodes, percent) if turn < ROUNDS else _all_within(known, nodes, percent)
         pairs = written(spark, pairs.join(checked, ["a", "b"], "left_anti"), "minhash-pairs")
         checked = checked.union(pairs)
-        links = links.union(written(spark, similar(spark, pairs, sets.of(pairs), percent), "minhash-links"))
+        links = links.union(written(spark, similar(spark, pairs, sets, percent), "minhash-links"))
     labels = nodes.select("node", "least_id").join(components(spark, links), "node", "left").withColumn("label", F.coalesce("label", "node"))
     least = labels.groupBy("label").agg(F.min("least_id").alias("component"))
     of_node = labels.join(least, "label").select(F.col("node").alias("of"), "component")

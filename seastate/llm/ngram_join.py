@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField
 
-from seastate.llm.columns import add_columns, encoded, written
+from seastate.llm.columns import add_columns, encoded, parts, without_rows, written
 from seastate.llm.components import components, nearby
 from seastate.llm.shared_shingles import SetReader, similar
 from seastate.llm.shingles import Fingerprints, set_number, shingle_sets
@@ -41,7 +41,7 @@ def list_ranks(docs: DataFrame) -> np.ndarray:
     """The place of each counter among all, from those whose shingles occur least in the whole corpus."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         prints, counts = Fingerprints(), np.zeros(1 << COUNTER_BITS, np.int64)
-        for b in batches:
+        for b in parts(batches):
             slots = [_slots(prints(t.lower().split())) for t in encoded(b.column(0))]
             if slots:
                 counts += np.bincount(np.concatenate(slots), minlength=len(counts))
@@ -194,7 +194,7 @@ def _rows_with_groups(spark: SparkSession, docs: DataFrame, percent: int) -> Dat
     lists = written(
         spark, postings.repartition("shingle").sortWithinPartitions("shingle", "node")
         .mapInArrow(_shared, "shingle bigint, node bigint, n bigint, place bigint"), "join-lists")
-    links, sets = spark.createDataFrame([], "a bigint, b bigint"), SetReader(spark, docs, nodes)
+    links, sets = without_rows(spark, "a bigint, b bigint"), SetReader(spark, docs, nodes)
     for turn in range(ROUNDS + 1):
         known = lists.withColumn("label", F.col("node"))
         if turn:
@@ -209,7 +209,7 @@ def _rows_with_groups(spark: SparkSession, docs: DataFrame, percent: int) -> Dat
         else:
             candidates = _every_pair(known, percent)
         candidates = written(spark, candidates, "join-pairs")
-        links = links.union(written(spark, similar(spark, candidates, sets.of(candidates), percent), "join-links"))
+        links = links.union(written(spark, similar(spark, candidates, sets, percent), "join-links"))
     labels = components(spark, links)
     least = (
         nodes.join(labels, "node", "left").select("node", "first", F.coalesce("label", "node").alias("label"))

@@ -6,8 +6,10 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField
 
-from seastate.llm import contamination, line_chunks, minhash, mixing, ngram_join, passages, quality, shared_shingles, sharding, token_counts
+from seastate.llm import columns, contamination, line_chunks, minhash, mixing, ngram_join, passages, quality, shared_shingles, sharding, token_counts
 
 LETTERS = "abcdefghijklmnopqrstuvwxyz"
 
@@ -138,6 +140,18 @@ def test_bit_maps_never_rule_out_similar_sets():
         assert room(x, y).all() and (n == 5000 or not room(x, far).any())
 
 
+def test_bit_maps_tell_long_documents_apart():
+    draw = np.random.default_rng(7)
+    x = draw.integers(0, 1 << 64, 5000, np.uint64)
+    others = {shared: np.concatenate([x[:shared], draw.integers(0, 1 << 64, 6000 - shared, np.uint64)]) for shared in (4900, 3000)}
+    room = {}
+    for shared, y in others.items():
+        maps = [shared_shingles.fitting_map(s) for s in (x, y)]
+        size = min(map(len, maps))
+        room[shared] = shared_shingles.room_for(80, np.array([5000]), np.array([6000]), *(shared_shingles.folded([m], size) for m in maps)).item()
+    assert room == {4900: True, 3000: False}
+
+
 def test_one_row_stays_of_a_document_delivered_twice(spark, documents):
     alone, copied, other = prose(30, 21), prose(30, 22), prose(30, 23)
     docs = documents([(1, alone), (1, alone), (2, copied), (2, copied), (3, copied), (3, other), (None, alone), (4, None), (4, None)])
@@ -363,3 +377,11 @@ def test_empty_tables(spark, documents):
     ):
         assert result.count() == 0
     assert contamination.remove_contaminated(spark, documents(["x y"]), bench).count() == 1
+
+
+def test_columns_are_computed_from_few_texts_at_a_time(spark):
+    docs = spark.range(2300, numPartitions=1).select("id", F.concat(F.lit("text "), "id").alias("text"))
+    together = lambda: lambda texts: [[len(texts)] * len(texts), [int(t.split()[1]) for t in texts]]
+    got = columns.add_columns(docs, "text", [StructField("together", LongType()), StructField("of", LongType())], together).collect()
+    assert [r.of for r in got] == [r.id for r in got] == list(range(2300))
+    assert max(r.together for r in got) <= columns.PART_ROWS
