@@ -62,12 +62,12 @@ def measure(text: bytes) -> tuple[int, ...]:
     )
 
 
-def measured(docs: DataFrame) -> DataFrame:
-    """``docs`` with the columns MEASURES. Null text has no words."""
+def measured(docs: DataFrame, text: str = "text") -> DataFrame:
+    """``docs`` with the columns MEASURES of the texts in column ``text``. Null text has no words."""
     def start():
         return lambda texts: list(zip(*map(measure, texts))) or [[] for _ in MEASURES]
 
-    return add_columns(docs, "text", [StructField(m, LongType()) for m in MEASURES], start)
+    return add_columns(docs, text, [StructField(m, LongType()) for m in MEASURES], start)
 
 
 def _ratios() -> dict[str, Column]:
@@ -149,10 +149,10 @@ def keep_good(spark: SparkSession, docs: DataFrame, min_group: int = MIN_GROUP)
     text between machines.
     """
     own = docs.toDF(*[f"d{i}" for i in range(len(docs.columns))])
-    at = {c: F.col(f"d{docs.columns.index(c)}") for c in ("lang", "source", "text")}
+    at = {c: f"d{docs.columns.index(c)}" for c in ("lang", "source", "text")}
     rows = measured(docs.select("lang", "source", "text")).drop("text")
     thresholds = written(spark, group_thresholds(rows, min_group), "quality-thresholds")
-    both = measured(own.select("*", *[c.alias(n) for n, c in at.items()])).drop("text")
+    both = measured(own, at["text"]).withColumns({c: F.col(at[c]) for c in ("lang", "source")})
     kept = judged(both, thresholds).where("kept")
     return kept.select(*[F.col(f"d{i}").alias(n) for i, n in enumerate(docs.columns)])
 

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seastate.llm.columns import without_rows
 from seastate.session import work_path
 
 CACHE_SCHEMA = "content binary, tokenizer string, n_tokens bigint"
@@ -84,7 +85,7 @@ def counts_by_content(spark: SparkSession, docs: DataFrame, definition: str, cac
     """
     tokenizer = hashlib.sha256(definition.encode()).hexdigest()
     text = F.coalesce("text", F.lit(""))
-    spark.createDataFrame([], CACHE_SCHEMA).write.mode("append").parquet(cache)
+    without_rows(spark, CACHE_SCHEMA).write.mode("append").parquet(cache)
 
     def stored() -> DataFrame:
         table = spark.read.schema(CACHE_SCHEMA).parquet(cache)
