@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seastate.llm.columns import uniform, written
+from seastate.llm.columns import small_table, uniform, written
 from seastate.llm.token_counts import content_digest, counts_by_content, tokenizer_definition
 from seastate.session import work_path
 
@@ -92,7 +92,8 @@ def _target_shares(spark: SparkSession, cells: DataFrame, column: str, shares: M
     """``_column`` and ``target``: the given shares, or flatter ones than the natural shares of all values."""
     group = f"_{column}"
     if shares is not None:
-        return spark.createDataFrame([*shares.items(), (REST, max(0.0, 1.0 - sum(shares.values())))], f"{group} string, target double")
+        given = {**shares, REST: max(0.0, 1.0 - sum(shares.values()))}
+        return small_table(spark, [list(given), list(given.values())], f"{group} string, target double")
     total = cells.agg(F.sum("n")).first()[0] or 1
     sums = cells.groupBy(group).agg((F.sum("n") / total).alias("share"))
     raised = F.pow("share", F.lit(power))
@@ -112,7 +113,8 @@ def _raked_on_driver(spark: SparkSession, cells: DataFrame, targets: dict[str, D
     table = np.zeros([len(s) for s in shares])
     table[tuple(places)] = [r[-1] for r in rows]
     fitted = rake(table, shares, size=size)[tuple(places)].tolist() if rows else []
-    return spark.createDataFrame([(*r, f) for r, f in zip(rows, fitted)], ", ".join(f"_{c} string" for c in targets) + ", n bigint, fitted double")
+    columns = [[r[i] for r in rows] for i in range(len(targets) + 1)]
+    return small_table(spark, [*columns, fitted], ", ".join(f"_{c} string" for c in targets) + ", n bigint, fitted double")
 
 
 def _dealt_by_spark(spark: SparkSession, cells: DataFrame, column: str, wanted: DataFrame, size: float | None) -> DataFrame:

@@ -12,6 +12,8 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from seastate.llm.columns import small_table
+
 #: Rows that one task permutes, while parts and blocks stay below MOST_PARTS.
 TASK_ROWS = 4_000
 MOST_PARTS = 2_048
@@ -52,11 +54,11 @@ def shuffled_into_shards(spark: SparkSession, docs: DataFrame, shards: int = 16,
     sizes = np.array([n // blocks + (b < n % blocks) for n in shard_rows for b in range(blocks)])
     ends = np.cumsum(communication_matrix(rows, sizes, seed), axis=1).reshape(parts, shards, blocks)
     offsets = np.cumsum(sizes.reshape(shards, blocks), axis=1) - sizes.reshape(shards, blocks)
-    plan = spark.createDataFrame(
-        [(p, e[:, -1].tolist(), e.tolist()) for p, e in enumerate(ends)],
+    plan = small_table(
+        spark, [list(range(parts)), ends[:, :, -1].tolist(), ends.tolist()],
         "part int, shard_ends array<bigint>, block_ends array<array<bigint>>")
-    starts = spark.createDataFrame(
-        [(s, b, int(offsets[s, b])) for s in range(shards) for b in range(blocks)], "shard int, block int, first bigint")
+    shard, block = np.indices(offsets.shape)
+    starts = small_table(spark, [x.ravel().tolist() for x in (shard, block, offsets)], "shard int, block int, first bigint")
 
     passed = lambda array: F.size(F.filter(array, lambda end: end <= F.col("place")))
     first = Window.partitionBy("part").orderBy("key", "again")

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seastate.llm.columns import without_rows
+from seastate.llm.columns import parts, without_rows
 from seastate.session import work_path
 
 CACHE_SCHEMA = "content binary, tokenizer string, n_tokens bigint"
@@ -104,7 +104,7 @@ def counts_by_content(spark: SparkSession, docs: DataFrame, definition: str, cac
         if "counter" not in kept:
             kept["counter"] = token_counter(kept["definition"])
         count = kept["counter"]
-        for b in batches:
+        for b in parts(batches):
             n = count(b.column(1).to_pylist())
             yield pa.RecordBatch.from_arrays(
                 [b.column(0), pa.array([tokenizer] * len(n), pa.string()), pa.array(n, pa.int64())],

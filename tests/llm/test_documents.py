@@ -385,3 +385,11 @@ def test_columns_are_computed_from_few_texts_at_a_time(spark):
     got = columns.add_columns(docs, "text", [StructField("together", LongType()), StructField("of", LongType())], together).collect()
     assert [r.of for r in got] == [r.id for r in got] == list(range(2300))
     assert max(r.together for r in got) <= columns.PART_ROWS
+
+
+def test_fitted_shares_reach_spark_without_rows_from_python(spark):
+    cells = spark.createDataFrame([("s0", 3), ("s1", 1)], "_source string, n bigint")
+    targets = {"source": columns.small_table(spark, [["s0", "s1"], [0.5, 0.5]], "_source string, target double")}
+    fitted = mixing._raked_on_driver(spark, cells, targets, None)
+    assert "LocalTableScan" in fitted._jdf.queryExecution().executedPlan().toString()  # rows from Python would start more workers
+    assert {tuple(r) for r in fitted.collect()} == {("s0", 3, 0.5), ("s1", 1, 0.5)}
