@@ -115,6 +115,26 @@ def test_restart_after_stops_during_writes(spark):
     assert np.allclose(whole.best_params, again.best_params)
 
 
+def test_a_pass_computes_in_the_precision_of_its_rows():
+    from seastate.operators.network import forward, init_network
+    rng = np.random.default_rng(3)
+    net, x = init_network(5, [4, 8], 6, 1), rng.normal(size=(1000, 5))
+    y, flat = np.sin(x[:, 0]) + x[:, 1], net.flat()
+    single = net.unflat(flat.astype(np.float32))
+    assert forward(single, x.astype(np.float32)).dtype == np.float32
+    start = (net, flat, 0 * flat, 0 * flat, 0.0)
+    double, single = (
+        training._adam_pass(*start, x.astype(kind), y, 64, 1e-3, (0.2, 0.2), np.random.default_rng(4))
+        for kind in (np.float64, np.float32))
+    assert np.allclose(double[0], single[0], atol=1e-4) and not np.allclose(double[0], flat, atol=1e-3)
+    assert abs(double[3] / single[3] - 1) < 1e-4 and double[5] == single[5] == 16
+
+
+def test_packed_inputs_take_four_bytes_a_number(spark):
+    fit, _, _ = _learnable(spark, n=500)
+    assert training._dealt(fit, 1, 2).selectExpr("sum(length(x))").first()[0] == 4 * 3 * 400
+
+
 def test_dropout_gradients_match_differences():
     from seastate.operators.network import backward, dropout_masks, forward, init_network
     rng = np.random.default_rng(0)
